@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import quality, reports, star, warehouse
+from skyledger.operators import itemsets as fim
+from skyledger.plans import clustering, mining, quality, reports, star, text, warehouse
 from skyledger.plans import upserts as quality_jobs
 from skyledger.session import run_folder
 from skyledger.sources import warehouse as wh_io
@@ -218,3 +219,206 @@ def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count of every staging column."""
     return quality.null_profile(read_sightings(spark, data_dir))
+
+
+# ---------------------------------------------------------------- word analysis
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.text_rows(_loaded(spark, data_dir))
+
+
+def text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Described, shaped loaded sightings."""
+    return _texts(spark, data_dir)
+
+
+def capped_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten thousand text rows in report order."""
+    return text.capped_text_rows(_texts(spark, data_dir))
+
+
+def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content words of each text row."""
+    return text.tokens(_texts(spark, data_dir))
+
+
+def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word occurrences per shape."""
+    return text.word_counts(_texts(spark, data_dir))
+
+
+def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most used words of each shape."""
+    texts = _texts(spark, data_dir)
+    return text.top_words(text.word_counts(texts), text.documents(texts))
+
+
+def top_words_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty most used words overall."""
+    return text.top_words_overall(text.word_counts(_texts(spark, data_dir)))
+
+
+def word_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape-by-word frequency matrix in long form."""
+    texts = _texts(spark, data_dir)
+    counts, docs = text.word_counts(texts), text.documents(texts)
+    return text.word_matrix(text.top_words(counts, docs), text.top_words_overall(counts), docs)
+
+
+def word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top fifty word weights of the four largest shapes."""
+    texts = _texts(spark, data_dir)
+    return text.word_weights(text.word_counts(texts), text.documents(texts))
+
+
+def description_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole word-analysis job: writes top words, the matrix and the weights, and
+    returns each shape's documents and top-word summary."""
+    out = run_folder(spark, "description_report")
+    texts = _texts(spark, data_dir)
+    text.word_counts(texts).write.parquet(f"{out}/word_counts")
+    text.documents(texts).write.parquet(f"{out}/documents")
+    counts = spark.read.parquet(f"{out}/word_counts")
+    docs = spark.read.parquet(f"{out}/documents")
+    text.top_words(counts, docs).write.parquet(f"{out}/top_words")
+    top = spark.read.parquet(f"{out}/top_words")
+    text.word_matrix(top, text.top_words_overall(counts), docs).write.parquet(f"{out}/word_matrix")
+    text.word_weights(counts, docs).write.parquet(f"{out}/word_weights")
+    return text.top_words_summary(top, docs)
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter words with approximate counts."""
+    return text.approx_top_words(_texts(spark, data_dir))
+
+
+# ---------------------------------------------------------------- mining
+
+
+def _mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.mining_rows(_loaded(spark, data_dir))
+
+
+def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.baskets(mining.binned_features(_mining(spark, data_dir)))
+
+
+def mining_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded sightings with a plausible duration and a known shape."""
+    return _mining(spark, data_dir)
+
+
+def binned_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration and hour bins of the mining rows."""
+    return mining.binned_features(_mining(spark, data_dir))
+
+
+def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised clustering features of the mining rows."""
+    return mining.scaled_features(_mining(spark, data_dir))
+
+
+def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item baskets of the mining rows."""
+    return _baskets(spark, data_dir)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Itemsets with support of at least 3 percent."""
+    return mining.frequent_itemsets(_baskets(spark, data_dir))
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules with confidence of at least 0.7."""
+    return mining.association_rules(_baskets(spark, data_dir))
+
+
+def top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen most supported itemsets of two or more items."""
+    return mining.top_itemsets(mining.frequent_itemsets(_baskets(spark, data_dir)))
+
+
+def rules_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rules mined within each country."""
+    return mining.rules_by_group(_mining(spark, data_dir), "country")
+
+
+def duration_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration-bin mix of each shape."""
+    return mining.duration_category_counts(mining.binned_features(_mining(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- clustering
+
+
+def _clustering(spark: SparkSession, data_dir: str) -> clustering.ClusteringRun:
+    return clustering.ClusteringRun(_mining(spark, data_dir))
+
+
+def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best of ten k-means starts with k = 5."""
+    return _clustering(spark, data_dir).fit_table()
+
+
+def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia of the best clustering for k = 2..10."""
+    return _clustering(spark, data_dir).elbow()
+
+
+def cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest fitted centre of every mining row."""
+    return _clustering(spark, data_dir).assignment()
+
+
+def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of each fitted cluster."""
+    return _clustering(spark, data_dir).profile()
+
+
+def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted centres in degrees and log duration."""
+    return _clustering(spark, data_dir).centers()
+
+
+def cluster_shape_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape mix of each fitted cluster."""
+    return _clustering(spark, data_dir).shape_mix()
+
+
+def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean position of the mining rows."""
+    return clustering.map_center(_mining(spark, data_dir))
+
+
+def map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable sample of a thousand mining rows."""
+    return clustering.map_sample(_mining(spark, data_dir))
+
+
+def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster markers and sampled sightings."""
+    run = _clustering(spark, data_dir)
+    return clustering.map_layers(run.profile(), clustering.map_sample(run.rows))
+
+
+def mining_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole mining job.  Writes the elbow table, the k = 5 profile and centres, the
+    map layers, the top itemsets and the twenty highest-lift rules; returns the
+    fifteen highest-lift rules."""
+    out = run_folder(spark, "mining_report")
+    rows = _mining(spark, data_dir)
+    run = clustering.ClusteringRun(rows)
+    run.elbow().write.parquet(f"{out}/kmeans_elbow")
+    run.profile().write.parquet(f"{out}/cluster_profile")
+    run.centers().write.parquet(f"{out}/cluster_centers")
+    clustering.map_layers(run.profile(), clustering.map_sample(rows)).write.parquet(f"{out}/map_layers")
+    b = mining.baskets(mining.binned_features(rows))
+    found = fim.frequent_itemsets(b)
+    found.write.parquet(f"{out}/frequent_itemsets")
+    found = spark.read.parquet(f"{out}/frequent_itemsets")
+    mining.top_itemsets(found).write.parquet(f"{out}/top_itemsets")
+    fim.association_rules(found).write.parquet(f"{out}/association_rules")
+    rules = spark.read.parquet(f"{out}/association_rules")
+    mining.top_rules(rules, 20).write.parquet(f"{out}/top_rules_chart")
+    return mining.top_rules(rules, 15)
