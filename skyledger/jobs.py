@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import itemsets as fim
-from skyledger.plans import clustering, mining, quality, reports, star, text, warehouse
+from skyledger.plans import clustering, incremental, mining, quality, reports, star, text, warehouse
 from skyledger.plans import upserts as quality_jobs
 from skyledger.session import run_folder
 from skyledger.sources import warehouse as wh_io
-from skyledger.sources.tables import read_region_codes, read_sightings
+from skyledger.sources import csv_files
+from skyledger.sources.tables import read_region_codes, read_report_lines, read_sightings, table_path
+from skyledger.streaming import feed
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,3 +424,78 @@ def mining_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.read.parquet(f"{out}/association_rules")
     mining.top_rules(rules, 20).write.parquet(f"{out}/top_rules_chart")
     return mining.top_rules(rules, 15)
+
+
+# ---------------------------------------------------------------- delivered files
+
+
+def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-or-nothing load of the delivered report files into the staging schema;
+    raises ``MalformedRecordError`` and writes nothing if any record is malformed."""
+    return csv_files.ingest_strict(read_report_lines(spark, data_dir), run_folder(spark, "csv_ingest"))
+
+
+def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load well-formed records and quarantine malformed ones."""
+    return csv_files.ingest_with_quarantine(
+        read_report_lines(spark, data_dir), run_folder(spark, "csv_ingest_quarantine")
+    )
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into the star in arrival-year batches with stable keys."""
+    return incremental.load_by_arrival_year(
+        spark, read_sightings(spark, data_dir), run_folder(spark, "warehouse_incremental")
+    )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _feed(data_dir: str) -> str:
+    return table_path(data_dir, "sightings")
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the staging table exactly once."""
+    return feed.ingest(spark, _feed(data_dir), run_folder(spark, "stream_ingest"))
+
+
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed without repeated deliveries."""
+    return feed.dedup(spark, _feed(data_dir), run_folder(spark, "stream_dedup"))
+
+
+def stream_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every report, maintained from the stream."""
+    return feed.report_upsert(spark, _feed(data_dir), run_folder(spark, "stream_report_upsert"))
+
+
+def stream_month_daypart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running month by part-of-day counts."""
+    return feed.month_daypart_counts(spark, _feed(data_dir), run_folder(spark, "stream_month_daypart_counts"))
+
+
+def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-region counts and mean durations of US sightings."""
+    return feed.state_counts(spark, _feed(data_dir), run_folder(spark, "stream_state_counts"))
+
+
+def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running word counts per shape."""
+    return feed.word_counts(spark, _feed(data_dir), run_folder(spark, "stream_word_counts"))
+
+
+def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and late deliveries per arrival day."""
+    return feed.arrival_lag(spark, _feed(data_dir), run_folder(spark, "stream_arrival_lag"))
+
+
+def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sighting counts closed after a lateness allowance."""
+    return feed.daily_counts_watermark(spark, _feed(data_dir), run_folder(spark, "stream_daily_counts"))
+
+
+def stream_warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star schema fed continuously from the stream; table row counts."""
+    return feed.warehouse_append(spark, _feed(data_dir), run_folder(spark, "stream_warehouse_append"))

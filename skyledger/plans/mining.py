@@ -16,6 +16,7 @@ from skyledger.functions.calendar import duration_category, hour_category, is_we
 from skyledger.functions.numeric import log_duration
 from skyledger.operators import itemsets as fim
 from skyledger.operators.ranking import with_share
+from skyledger.plans.star import LOADED_ROWS_SQL
 from skyledger.schema import SECONDS
 
 MINING_COLUMNS = [
@@ -148,3 +149,95 @@ def duration_category_counts(binned: DataFrame) -> DataFrame:
     """Per shape and duration bin: mining rows and the share of the shape's rows."""
     counts = binned.groupBy("ufo_shape", "duration_category").agg(F.count(F.lit(1)).alias("sightings_count"))
     return with_share(counts, ["ufo_shape"], "sightings_count").orderBy("ufo_shape", "duration_category")
+
+
+# Reference SQL (DuckDB dialect, over a view named ``sightings``) stating what
+# each mining step returns; tests compare the DataFrame results with it.
+MINING_ROWS_SQL = f"""SELECT report_id, received_at, latitude, longitude, length_of_encounter_seconds,
+       ufo_shape, hour, season, dayofweek(date_time) IN (0, 6) AS is_weekend, country, region
+FROM ({LOADED_ROWS_SQL})
+WHERE length_of_encounter_seconds > 0 AND length_of_encounter_seconds < 86400 AND ufo_shape <> 'unknown'"""
+
+def _binned_sql(extra: str = "") -> str:
+    return f"""SELECT report_id, received_at, ufo_shape, season, is_weekend,
+  CASE WHEN length_of_encounter_seconds > 0 AND length_of_encounter_seconds <= 60 THEN '<1min'
+       WHEN length_of_encounter_seconds > 60 AND length_of_encounter_seconds <= 300 THEN '1-5min'
+       WHEN length_of_encounter_seconds > 300 AND length_of_encounter_seconds <= 900 THEN '5-15min'
+       WHEN length_of_encounter_seconds > 900 AND length_of_encounter_seconds <= 3600 THEN '15min-1hr'
+       WHEN length_of_encounter_seconds > 3600 AND length_of_encounter_seconds <= 86400 THEN '>1hr' END
+    AS duration_category,
+  CASE WHEN hour BETWEEN 0 AND 5 THEN 'night' WHEN hour BETWEEN 6 AND 11 THEN 'morning'
+       WHEN hour BETWEEN 12 AND 17 THEN 'afternoon' WHEN hour BETWEEN 18 AND 23 THEN 'evening' END
+    AS hour_category{extra}
+FROM ({MINING_ROWS_SQL})"""
+
+
+BINNED_FEATURES_SQL = _binned_sql()
+
+SCALED_FEATURES_SQL = f"""WITH f AS (SELECT report_id, received_at, latitude AS a, longitude AS b,
+                         ln(1 + length_of_encounter_seconds) AS c FROM ({MINING_ROWS_SQL}))
+SELECT report_id, received_at,
+  CASE WHEN stddev_pop(a) OVER () > 0 THEN (a - avg(a) OVER ()) / stddev_pop(a) OVER () ELSE 0.0 END AS z_latitude,
+  CASE WHEN stddev_pop(b) OVER () > 0 THEN (b - avg(b) OVER ()) / stddev_pop(b) OVER () ELSE 0.0 END AS z_longitude,
+  CASE WHEN stddev_pop(c) OVER () > 0 THEN (c - avg(c) OVER ()) / stddev_pop(c) OVER () ELSE 0.0 END AS z_log_duration
+FROM f"""
+
+_ITEMS = """'ufo_shape_' || ufo_shape AS a1, 'season_' || season AS a2,
+  CASE WHEN is_weekend THEN 'is_weekend' END AS a3, 'duration_category_' || duration_category AS a4,
+  CASE WHEN hour_category IS NOT NULL THEN 'hour_category_' || hour_category END AS a5"""
+
+BASKETS_SQL = f"""SELECT report_id, received_at,
+  list_sort(list_filter([a1, a2, a3, a4, a5], lambda x: x IS NOT NULL)) AS items
+FROM (SELECT report_id, received_at, {_ITEMS} FROM ({BINNED_FEATURES_SQL}))"""
+
+# Every itemset is a grouping set of the five item columns whose grouped items are
+# all present, so GROUP BY CUBE counts the baskets holding each itemset.
+_CUBE_COUNTS = f"""SELECT {{by}}
+  list_sort(list_filter([CASE WHEN grouping(a1) = 0 THEN a1 END, CASE WHEN grouping(a2) = 0 THEN a2 END,
+    CASE WHEN grouping(a3) = 0 THEN a3 END, CASE WHEN grouping(a4) = 0 THEN a4 END,
+    CASE WHEN grouping(a5) = 0 THEN a5 END], lambda x: x IS NOT NULL)) AS itemsets,
+  count(*) AS cnt
+FROM (SELECT {_ITEMS}, country FROM ({_binned_sql(", country")}))
+GROUP BY {{by}} CUBE (a1, a2, a3, a4, a5)
+HAVING NOT ((grouping(a1) = 0 AND a1 IS NULL) OR (grouping(a2) = 0 AND a2 IS NULL)
+         OR (grouping(a3) = 0 AND a3 IS NULL) OR (grouping(a4) = 0 AND a4 IS NULL)
+         OR (grouping(a5) = 0 AND a5 IS NULL))
+   AND grouping(a1) + grouping(a2) + grouping(a3) + grouping(a4) + grouping(a5) < 5"""
+
+_FREQUENT = f"""WITH c AS ({_CUBE_COUNTS.format(by="")}),
+n AS (SELECT count(*) AS n FROM ({MINING_ROWS_SQL}))
+SELECT itemsets, cnt, n FROM c, n WHERE 100 * cnt >= 3 * n"""
+
+FREQUENT_ITEMSETS_SQL = f"""SELECT itemsets, cnt / n AS support, CAST(len(itemsets) AS INTEGER) AS length
+FROM ({_FREQUENT})"""
+
+_RULES = """SELECT {sel} a.itemsets AS antecedents,
+  list_sort(list_filter(i.itemsets, lambda x: NOT list_contains(a.itemsets, x))) AS consequents,
+  i.cnt / i.n AS support, i.cnt / a.cnt AS confidence,
+  (CAST(i.cnt AS DOUBLE) * i.n) / (CAST(a.cnt AS DOUBLE) * c.cnt) AS lift
+FROM fi i JOIN fi a ON {on} len(a.itemsets) < len(i.itemsets) AND list_has_all(i.itemsets, a.itemsets)
+JOIN fi c ON {onc} c.itemsets = list_sort(list_filter(i.itemsets, lambda x: NOT list_contains(a.itemsets, x)))
+WHERE len(i.itemsets) >= 2 AND 10 * i.cnt >= 7 * a.cnt"""
+
+ASSOCIATION_RULES_SQL = f"""WITH fi AS ({_FREQUENT})
+{_RULES.format(sel="", on="", onc="")}"""
+
+TOP_RULES_SQL = f"""SELECT array_to_string(antecedents, ', ') AS antecedents,
+  array_to_string(consequents, ', ') AS consequents, support, confidence, lift
+FROM ({ASSOCIATION_RULES_SQL})
+ORDER BY lift DESC, antecedents, consequents LIMIT 15"""
+
+TOP_ITEMSETS_SQL = f"""SELECT array_to_string(itemsets, ', ') AS itemset, support, length
+FROM ({FREQUENT_ITEMSETS_SQL}) WHERE length >= 2 ORDER BY support DESC, itemset LIMIT 15"""
+
+RULES_BY_COUNTRY_SQL = f"""WITH c AS ({_CUBE_COUNTS.format(by="country,")}),
+n AS (SELECT country, count(*) AS n FROM ({MINING_ROWS_SQL}) GROUP BY country),
+fi AS (SELECT c.country, itemsets, cnt, n FROM c JOIN n USING (country) WHERE 100 * cnt >= 3 * n)
+{_RULES.format(sel="i.country,", on="a.country = i.country AND", onc="c.country = i.country AND")}"""
+
+DURATION_CATEGORY_COUNTS_SQL = f"""WITH c AS (SELECT ufo_shape, duration_category, count(*) AS sightings_count
+                FROM ({BINNED_FEATURES_SQL}) GROUP BY ALL)
+SELECT ufo_shape, duration_category, sightings_count,
+       sightings_count / sum(sightings_count) OVER (PARTITION BY ufo_shape) AS share FROM c"""
+
+MAP_CENTER_SQL = f"""SELECT avg(latitude) AS latitude, avg(longitude) AS longitude FROM ({MINING_ROWS_SQL})"""

@@ -162,3 +162,52 @@ def null_profile(staging: DataFrame) -> DataFrame:
         [],
     )
     return counts.select(F.explode(F.array(*pairs)).alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB dialect, over views ``sightings`` and ``region_codes``)
+# stating what each check returns; tests compare the DataFrame results with it.
+PRIMARY_KEY_CHECK_SQL = """SELECT report_id, count(*) AS occurrences, count(DISTINCT received_at) AS deliveries
+FROM sightings GROUP BY report_id HAVING count(*) > 1"""
+
+REGION_CODE_CHECK_SQL = """SELECT s.country_code, s.region, count(*) AS occurrences
+FROM sightings s
+WHERE s.country_code IS NOT NULL AND s.region IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM region_codes r WHERE r.country_code = s.country_code AND r.region = s.region)
+GROUP BY s.country_code, s.region"""
+
+REPEATED_DELIVERIES_SQL = f"""SELECT report_id, received_at, count(*) AS copies FROM sightings
+GROUP BY {", ".join(STAGING_COLUMNS)} HAVING count(*) > 1"""
+
+STAGING_DEDUP_SQL = "SELECT DISTINCT * FROM sightings"
+
+LATEST_PER_REPORT_SQL = """SELECT * FROM sightings
+QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY received_at DESC) = 1"""
+
+CALENDAR_CONSISTENCY_SQL = """WITH s AS (SELECT * FROM sightings WHERE date_time IS NOT NULL)
+SELECT 'year' AS field, count(*) FILTER (WHERE year IS NULL OR year <> year(date_time)) AS mismatched_rows FROM s
+UNION ALL
+SELECT 'month', count(*) FILTER (WHERE month IS NULL OR month <> month(date_time)) FROM s
+UNION ALL
+SELECT 'hour', count(*) FILTER (WHERE hour IS NULL OR hour <> hour(date_time)) FROM s
+UNION ALL
+SELECT 'season', count(*) FILTER (WHERE season IS NULL OR season <> CASE
+    WHEN month(date_time) IN (12, 1, 2) THEN 'Winter' WHEN month(date_time) BETWEEN 3 AND 5 THEN 'Spring'
+    WHEN month(date_time) BETWEEN 6 AND 8 THEN 'Summer' ELSE 'Autumn' END) FROM s"""
+
+RANGE_CHECK_SQL = """WITH r AS (
+  SELECT report_id, received_at, list_filter([
+      CASE WHEN NOT (month BETWEEN 1 AND 12) THEN 'month' END,
+      CASE WHEN NOT (hour BETWEEN 0 AND 23) THEN 'hour' END,
+      CASE WHEN NOT (latitude BETWEEN -90 AND 90) THEN 'latitude' END,
+      CASE WHEN NOT (longitude BETWEEN -180 AND 180) THEN 'longitude' END,
+      CASE WHEN length_of_encounter_seconds < 0 THEN 'duration' END,
+      CASE WHEN date_documented < CAST(date_time AS DATE) THEN 'documented_early' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM sightings)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) AS total_rows FROM sightings"
+    for c in STAGING_COLUMNS
+)

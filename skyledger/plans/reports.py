@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import (
     DAYPART_ORDER,
+    MONTH_NAMES,
     daypart_rank,
     is_weekend,
     month_name,
@@ -20,6 +21,7 @@ from skyledger.functions.numeric import round_half_even, to_minutes
 from skyledger.functions.text import title_case
 from skyledger.operators.joins import join_checked
 from skyledger.operators.ranking import top_k_per_group, with_share
+from skyledger.plans.star import LOADED_ROWS_SQL
 from skyledger.schema import SECONDS
 
 
@@ -245,3 +247,94 @@ def approx_distinct_locales(loaded: DataFrame, rsd: float = 0.01) -> DataFrame:
         .orderBy("country_code")
     )
 
+
+
+# Reference SQL (DuckDB dialect, over views ``sightings`` and ``region_codes``)
+# stating what each report returns; tests compare the DataFrame results with it.
+_LOADED = f"WITH loaded AS ({LOADED_ROWS_SQL})"
+_MONTHS = "[" + ", ".join(f"'{m}'" for m in MONTH_NAMES) + "]"
+_TIME_OF_DAY = (
+    "CASE WHEN hour BETWEEN 5 AND 11 THEN 'Morning' WHEN hour BETWEEN 12 AND 16 THEN 'Afternoon' "
+    "WHEN hour BETWEEN 17 AND 21 THEN 'Evening' ELSE 'Night' END"
+)
+_WEEKEND = "dayofweek(date_time) IN (0, 6)"
+
+REGION_STATS_SQL = f"""{_LOADED}
+SELECT region AS state, count(*) AS sightings_count,
+       coalesce(avg(length_of_encounter_seconds), 0.0)::DOUBLE AS avg_encounter_seconds,
+       coalesce(median(length_of_encounter_seconds), 0.0)::DOUBLE AS median_encounter_seconds
+FROM loaded WHERE country_code = 'USA' GROUP BY region"""
+
+REGION_MAP_DATA_SQL = f"""WITH stats AS ({REGION_STATS_SQL}),
+codes AS (SELECT lower(region) AS k, min(region_code) AS state_code
+          FROM region_codes WHERE country_code = 'USA' GROUP BY 1)
+SELECT array_to_string(list_transform(string_split(state, ''), lambda c, i:
+         CASE WHEN i = 1 OR NOT regexp_matches(string_split(state, '')[i - 1], '\\p{{L}}')
+              THEN upper(c) ELSE lower(c) END), '') AS state,
+       codes.state_code, sightings_count, avg_encounter_seconds, median_encounter_seconds
+FROM stats LEFT JOIN codes ON lower(stats.state) = codes.k"""
+
+DURATION_BY_SHAPE_SQL = f"""{_LOADED},
+g AS (SELECT ufo_shape, median(length_of_encounter_seconds) AS med, count(*) AS n,
+             avg(length_of_encounter_seconds) AS av
+      FROM loaded WHERE length_of_encounter_seconds > 0 GROUP BY ufo_shape HAVING count(*) > 30),
+r AS (SELECT ufo_shape, CAST(round_even(med, 0) AS BIGINT) AS median_seconds, n AS sightings_count,
+             CAST(round_even(av, 0) AS BIGINT) AS avg_seconds FROM g)
+SELECT ufo_shape, median_seconds, sightings_count, avg_seconds,
+       CAST(median_seconds AS DOUBLE) / 60 AS median_minutes, CAST(avg_seconds AS DOUBLE) / 60 AS avg_minutes
+FROM r ORDER BY median_seconds DESC, ufo_shape LIMIT 10"""
+
+MONTH_DAYPART_COUNTS_SQL = f"""{_LOADED}
+SELECT CASE WHEN month BETWEEN 1 AND 12 THEN {_MONTHS}[month] END AS month,
+       {_TIME_OF_DAY} AS time_of_day, count(*) AS sightings_count
+FROM loaded GROUP BY loaded.month, {_TIME_OF_DAY}"""
+
+MONTH_DAYPART_MATRIX_SQL = f"""{_LOADED},
+c AS (SELECT month AS m, {_TIME_OF_DAY} AS tod, count(*) AS n FROM loaded GROUP BY ALL),
+months AS (SELECT CAST(range AS INTEGER) AS m FROM range(1, 13))
+SELECT {_MONTHS}[months.m] AS month,
+       CAST(coalesce(sum(n) FILTER (WHERE tod = 'Morning'), 0) AS BIGINT) AS "Morning",
+       CAST(coalesce(sum(n) FILTER (WHERE tod = 'Afternoon'), 0) AS BIGINT) AS "Afternoon",
+       CAST(coalesce(sum(n) FILTER (WHERE tod = 'Evening'), 0) AS BIGINT) AS "Evening",
+       CAST(coalesce(sum(n) FILTER (WHERE tod = 'Night'), 0) AS BIGINT) AS "Night"
+FROM months LEFT JOIN c ON c.m = months.m GROUP BY months.m"""
+
+MONTHLY_COUNTS_SQL = f"""{_LOADED}
+SELECT year, month, count(*) AS sightings_count,
+       avg(CASE WHEN country_code = 'USA' THEN 1 ELSE 0 END)::DOUBLE AS us_share
+FROM loaded GROUP BY year, month"""
+
+YEARLY_SHAPE_COUNTS_SQL = f"""{_LOADED},
+c AS (SELECT year, ufo_shape, count(*) AS sightings_count FROM loaded GROUP BY ALL)
+SELECT year, ufo_shape, sightings_count,
+       sightings_count / sum(sightings_count) OVER (PARTITION BY year) AS share FROM c"""
+
+SHAPE_SHARE_BY_REGION_SQL = f"""{_LOADED},
+c AS (SELECT region AS state, ufo_shape, count(*) AS sightings_count
+      FROM loaded WHERE country_code = 'USA' GROUP BY ALL)
+SELECT state, ufo_shape, sightings_count,
+       sightings_count / sum(sightings_count) OVER (PARTITION BY state) AS share FROM c"""
+
+LOCALE_HOTSPOTS_SQL = f"""{_LOADED},
+c AS (SELECT country_code, region, locale, latitude, longitude, count(*) AS sightings_count
+      FROM loaded GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY sightings_count DESC,
+                                   region, locale, latitude, longitude) AS rk FROM c)
+SELECT country_code, CAST(rk AS INTEGER) AS rank, region, locale, latitude, longitude, sightings_count
+FROM r WHERE rk <= 10"""
+
+WEEKEND_SHARE_BY_REGION_SQL = f"""{_LOADED}
+SELECT region AS state, count(*) AS sightings_count,
+       avg(CASE WHEN {_WEEKEND} THEN 1 ELSE 0 END)::DOUBLE AS weekend_ratio
+FROM loaded WHERE country_code = 'USA' GROUP BY region"""
+
+REPORTING_LAG_BY_YEAR_SQL = f"""{_LOADED},
+l AS (SELECT year, datediff('day', CAST(date_time AS DATE), date_documented) AS lag FROM loaded)
+SELECT year, count(*) AS sightings_count, median(lag)::DOUBLE AS median_lag_days,
+       avg(CASE WHEN lag > 365 THEN 1 ELSE 0 END)::DOUBLE AS late_share
+FROM l GROUP BY year"""
+
+RUNNING_STATE_COUNTS_SQL = f"""{_LOADED}
+SELECT region AS state, count(*) AS sightings_count,
+       coalesce(avg(length_of_encounter_seconds), 0.0)::DOUBLE AS avg_encounter_seconds
+FROM loaded WHERE country_code = 'USA' GROUP BY region"""

@@ -105,3 +105,11 @@ def star_view(
         .join(location_dim, "location_id")
         .join(shape_dim, "ufo_id")
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named ``sightings``) stating what the
+# load computes; tests compare the DataFrame results with it.
+LOADED_ROWS_SQL = "SELECT * FROM sightings WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" for c in DIMENSION_COLUMNS
+)
+FACT_REJECTS_SQL = "SELECT * FROM sightings WHERE " + " OR ".join(f"{c} IS NULL" for c in DIMENSION_COLUMNS)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import is_content_word, raw_words, tokenize
+from skyledger.functions.text import STOP_WORDS, is_content_word, raw_words, tokenize
 from skyledger.operators.ranking import top_k_per_group
+from skyledger.plans.star import LOADED_ROWS_SQL
 
 SHAPE = "ufo_shape"
 
@@ -171,3 +172,50 @@ def approx_top_words(
         .select("word", F.round("_est").cast("long").alias("approx_count"))
         .orderBy(F.desc("approx_count"), "word")
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named ``sightings``) stating what
+# each word-analysis step returns; tests compare the DataFrame results with it.
+_WS = r"\t\n\x0B\f\r\x1C-\x1F \x{85}\p{Zs}"
+_STOP = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
+TEXT_ROWS_SQL = f"""SELECT report_id, received_at, ufo_shape, description FROM ({LOADED_ROWS_SQL})
+WHERE length(description) > 20 AND ufo_shape <> 'unknown'"""
+
+CAPPED_TEXT_ROWS_SQL = f"""{TEXT_ROWS_SQL} ORDER BY report_id, received_at LIMIT 10000"""
+
+TOKENS_SQL = f"""SELECT report_id, received_at, ufo_shape,
+  list_filter(regexp_split_to_array(trim(regexp_replace(regexp_replace(lower(description),
+      '[^a-z{_WS}]', '', 'g'), '[{_WS}]+', ' ', 'g')), ' '),
+    lambda w: length(w) >= 3 AND NOT list_contains({_STOP}, w)) AS tokens
+FROM ({TEXT_ROWS_SQL})"""
+
+WORD_COUNTS_SQL = f"""SELECT ufo_shape, word, count(*) AS count
+FROM (SELECT ufo_shape, unnest(tokens) AS word FROM ({TOKENS_SQL})) GROUP BY ufo_shape, word"""
+
+_DOCS = f"SELECT ufo_shape, count(*) AS documents FROM ({TEXT_ROWS_SQL}) GROUP BY ufo_shape"
+
+TOP_WORDS_SQL = f"""WITH c AS ({WORD_COUNTS_SQL}), d AS ({_DOCS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY ufo_shape ORDER BY count DESC, word) AS rk FROM c)
+SELECT r.ufo_shape, CAST(rk AS INTEGER) AS rank, word, count, count / documents AS frequency
+FROM r JOIN d USING (ufo_shape) WHERE rk <= 5"""
+
+TOP_WORDS_SUMMARY_SQL = f"""WITH t AS ({TOP_WORDS_SQL}), d AS ({_DOCS}),
+s AS (SELECT ufo_shape, string_agg(word || ' (' || count || ')', ', ' ORDER BY rank) AS top_words
+      FROM t GROUP BY ufo_shape)
+SELECT d.ufo_shape, documents, coalesce(top_words, '') AS top_words FROM d LEFT JOIN s USING (ufo_shape)"""
+
+TOP_WORDS_OVERALL_SQL = f"""WITH c AS (SELECT word, sum(count) AS count FROM ({WORD_COUNTS_SQL}) GROUP BY word),
+r AS (SELECT *, row_number() OVER (ORDER BY count DESC, word) AS rk FROM c)
+SELECT CAST(rk AS INTEGER) AS rank, word, CAST(count AS BIGINT) AS count FROM r WHERE rk <= 20"""
+
+WORD_MATRIX_SQL = f"""WITH t AS ({TOP_WORDS_SQL}), o AS ({TOP_WORDS_OVERALL_SQL}), d AS ({_DOCS}),
+v AS (SELECT DISTINCT word FROM t WHERE word IN (SELECT word FROM o))
+SELECT d.ufo_shape, v.word, coalesce(t.frequency, 0.0) AS frequency, d.documents
+FROM d CROSS JOIN v LEFT JOIN t ON t.ufo_shape = d.ufo_shape AND t.word = v.word"""
+
+WORD_WEIGHTS_SQL = f"""WITH c AS ({WORD_COUNTS_SQL}), d AS ({_DOCS}),
+s AS (SELECT ufo_shape FROM d ORDER BY documents DESC, ufo_shape LIMIT 4),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY ufo_shape ORDER BY count DESC, word) AS rk
+      FROM c WHERE ufo_shape IN (SELECT ufo_shape FROM s))
+SELECT ufo_shape, word, count, count / max(count) OVER (PARTITION BY ufo_shape) AS weight
+FROM r WHERE rk <= 50"""

@@ -61,20 +61,20 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 class UpsertTable:
-    """Current-state table in ``table_dir``, one row per ``key``, the row with the
-    greatest ``order_col`` winning."""
+    """Current-state table in ``table_dir``, one row per ``key`` (one column or a
+    list), the row with the greatest ``order_col`` winning."""
 
     def __init__(
         self,
         spark: SparkSession,
         table_dir: str,
-        key: str = "report_id",
+        key: str | list[str] = "report_id",
         order_col: str = "received_at",
         schema=STAGING_SCHEMA,
     ):
         self.spark = spark
         self.dir = table_dir.rstrip("/")
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.order_col = order_col
         self.schema = schema
 
@@ -86,12 +86,12 @@ class UpsertTable:
         return sorted(int(n) for n in self._commits() if n.isdigit())
 
     def _latest(self, df: DataFrame) -> DataFrame:
-        others = [c for c in df.columns if c not in (self.key, self.order_col)]
+        others = [c for c in df.columns if c not in (*self.keys, self.order_col)]
         packed = F.struct(F.col(self.order_col), *[F.col(c) for c in others])
         return (
-            df.groupBy(self.key)
+            df.groupBy(*self.keys)
             .agg(F.max_by(packed, F.col(self.order_col)).alias("_row"))
-            .select(self.key, "_row.*")
+            .select(*self.keys, "_row.*")
             .select(*df.columns)
         )
 
