@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.functions.calendar import is_weekend
 from skyledger.operators.joins import DEFAULT_BROADCAST_ROWS
@@ -37,6 +38,7 @@ from skyledger.schema import (
     REJECTS,
     SHAPE_COLUMNS,
     STAGING_COLUMNS,
+    STAGING_SCHEMA,
     STAR_TABLES,
     TIME_COLUMNS,
 )
@@ -58,6 +60,30 @@ COUNT_FIELDS = {
 BATCH = "batch"
 
 
+def _fields(names) -> list[T.StructField]:
+    by_name = {f.name: f for f in STAGING_SCHEMA.fields}
+    return [by_name[n] for n in names]
+
+
+def _long(*names: str) -> list[T.StructField]:
+    return [T.StructField(n, T.LongType()) for n in names]
+
+
+# Stored schema of every table, partition column last.  Reads name it, so a table
+# whose batches all came out empty (no partition folder yet) reads as empty.
+TABLE_SCHEMAS = {
+    DIM_TIME: T.StructType(
+        _long("time_id") + _fields(TIME_COLUMNS) + [T.StructField("is_weekend", T.BooleanType())] + _long(BATCH)
+    ),
+    DIM_LOCATION: T.StructType(_long("location_id") + _fields(LOCATION_COLUMNS) + _long(BATCH)),
+    DIM_SHAPE: T.StructType(_long("ufo_id") + _fields(SHAPE_COLUMNS) + _long(BATCH)),
+    FACT: T.StructType(
+        _long("sighting_id", "time_id", "location_id", "ufo_id") + _fields(MEASURE_COLUMNS) + _long(BATCH)
+    ),
+    REJECTS: T.StructType(list(STAGING_SCHEMA.fields) + _long(BATCH)),
+}
+
+
 class IncrementalWarehouse:
     """A star schema in ``warehouse_dir`` that grows by committed batches."""
 
@@ -85,8 +111,10 @@ class IncrementalWarehouse:
     def _read_batches(self, name: str, batches: list[int]) -> DataFrame:
         """Rows of the given batches: one scan of the table folder, pruned to the
         batch partitions, so the listing cost does not grow with the batch count."""
-        df = self.spark.read.parquet(f"{self.dir}/{name}")
-        return df.where(F.col(BATCH).isin(batches)).drop(BATCH)
+        return self._scan(name).where(F.col(BATCH).isin(batches)).drop(BATCH)
+
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.dir}/{name}")
 
     def read(self, name: str) -> DataFrame:
         """A table as of the last committed batch."""
@@ -183,7 +211,7 @@ class IncrementalWarehouse:
         return pending
 
     def _batch_counts(self, name: str, batches: list[int]) -> dict[int, int]:
-        df = self.spark.read.parquet(f"{self.dir}/{name}").where(F.col(BATCH).isin(batches))
+        df = self._scan(name).where(F.col(BATCH).isin(batches))
         return {int(r[0]): int(r[1]) for r in df.groupBy(BATCH).count().collect()}
 
 
