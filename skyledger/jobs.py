@@ -311,6 +311,11 @@ def mining_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mining(spark, data_dir)
 
 
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration quantiles of each shape over the mining rows."""
+    return mining.approx_duration_quantiles(_mining(spark, data_dir))
+
+
 def binned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration and hour bins of the mining rows."""
     return mining.binned_features(_mining(spark, data_dir))

@@ -145,6 +145,28 @@ def rules_by_group(
     return fim.association_rules(found, min_confidence, by=[group])
 
 
+# Quantiles of the duration report by shape, as column suffix -> fraction.
+DURATION_QUANTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
+
+
+def approx_duration_quantiles(
+    rows: DataFrame, quantiles: dict[str, float] = DURATION_QUANTILES, accuracy: int = 10000
+) -> DataFrame:
+    """Per shape: the exact row count and, for each quantile q, a duration of the
+    group whose rank is within n / ``accuracy`` of ceil(q * n).
+
+    Each group keeps a bounded quantile summary that partial aggregation merges
+    across partitions, so a shape holding a third of all rows costs no more memory
+    than a small one.  Groups of fewer than ``accuracy`` / 2 rows are exact."""
+    probes = F.percentile_approx(SECONDS, list(quantiles.values()), accuracy)
+    stats = rows.groupBy("ufo_shape").agg(F.count(F.lit(1)).alias("rows"), probes.alias("_q"))
+    return stats.select(
+        "ufo_shape",
+        "rows",
+        *[F.col("_q")[i].cast("long").alias(name) for i, name in enumerate(quantiles)],
+    )
+
+
 def duration_category_counts(binned: DataFrame) -> DataFrame:
     """Per shape and duration bin: mining rows and the share of the shape's rows."""
     counts = binned.groupBy("ufo_shape", "duration_category").agg(F.count(F.lit(1)).alias("sightings_count"))

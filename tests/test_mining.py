@@ -1,5 +1,6 @@
 """Baskets, frequent itemsets and association rules."""
 
+import math
 from fractions import Fraction
 
 import pytest
@@ -86,3 +87,51 @@ def test_mining_rows_baskets_and_reference_sql(spark):
     oracle = duck_rows(mining.BASKETS_SQL, sightings=staging)
     assert sorted((r[0], tuple(r[2])) for r in oracle) == sorted((k, tuple(v)) for k, v in b.items())
     assert Fraction("0.03") == Fraction(3, 100)
+
+
+def _quantile_ok(values, q, got):
+    """Brute force: ``got`` sits at a 1-based position within 0.01 n of ceil(q n)."""
+    values = sorted(values)
+    n = len(values)
+    target = math.ceil(q * n)
+    lo, hi = max(1, math.ceil(target - 0.01 * n)), min(n, math.floor(target + 0.01 * n))
+    return got in values[lo - 1 : hi]
+
+
+def test_duration_quantiles_match_a_brute_force_ranking(spark):
+    import random
+
+    rnd = random.Random(7)
+    groups = {
+        "light": [rnd.randint(1, 5000) for _ in range(30000)],  # one hot group
+        "disk": [60, 60, 60, 600],  # ties
+        "orb": [5],  # a single row
+        "Light": [2, 1],  # case variants are their own group
+        "cigar": list(range(100, 0, -1)),
+    }
+    rows = [(shape, v) for shape, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "ufo_shape string, length_of_encounter_seconds long").repartition(7)
+    got = {r["ufo_shape"]: r for r in mining.approx_duration_quantiles(df).collect()}
+    assert set(got) == set(groups)
+    for shape, vs in groups.items():
+        assert got[shape]["rows"] == len(vs)
+        for name, q in mining.DURATION_QUANTILES.items():
+            assert _quantile_ok(vs, q, got[shape][name]), (shape, name, got[shape][name])
+    # Small groups are exact.
+    assert (got["cigar"]["p10"], got["cigar"]["p50"], got["cigar"]["p90"]) == (10, 50, 90)
+    assert got["orb"]["p10"] == got["orb"]["p90"] == 5
+
+
+def test_duration_quantiles_over_the_mining_rows(spark, data_root):
+    from skyledger.sources.tables import read_sightings
+
+    rows = mining.mining_rows(star.loaded_rows(read_sightings(spark, f"{data_root}/sf0.001")))
+    got = mining.approx_duration_quantiles(rows).collect()
+    by_shape = {}
+    for r in rows.select("ufo_shape", "length_of_encounter_seconds").collect():
+        by_shape.setdefault(r[0], []).append(r[1])
+    assert {r["ufo_shape"] for r in got} == set(by_shape)
+    for r in got:
+        vs = by_shape[r["ufo_shape"]]
+        assert r["rows"] == len(vs)
+        assert all(_quantile_ok(vs, q, r[name]) for name, q in mining.DURATION_QUANTILES.items())
