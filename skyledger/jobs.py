@@ -149,6 +149,16 @@ def shape_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shape_share_by_region(_loaded(spark, data_dir))
 
 
+def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded sightings per one-degree cell, for a density map."""
+    return reports.grid_density(_loaded(spark, data_dir))
+
+
+def season_daypart_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape mix of each season and part of the day."""
+    return reports.season_daypart_shape_counts(_loaded(spark, data_dir))
+
+
 def locale_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten busiest places of each country."""
     return reports.locale_hotspots(_loaded(spark, data_dir))
@@ -177,6 +187,11 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.primary_key_check(read_sightings(spark, data_dir))
 
 
+def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region spellings that differ only in case or surrounding blanks."""
+    return quality.region_name_variants(read_sightings(spark, data_dir))
+
+
 def region_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed regions without a lookup entry."""
     return quality.region_code_check(

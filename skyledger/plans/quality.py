@@ -44,6 +44,29 @@ def region_code_check(staging: DataFrame, region_codes: DataFrame) -> DataFrame:
     return pairs.join(F.broadcast(lookup), ["country_code", "region"], "left_anti")
 
 
+def region_name_variants(staging: DataFrame) -> DataFrame:
+    """Region spellings of the feed that differ only in letter case or surrounding
+    blanks: per country, the shared normal form, each spelling with its rows, and
+    how many spellings the form has.  Only forms with two or more spellings.
+
+    Spellings are counted first, so the hot region of the feed is one row per
+    input partition before the shuffle; the form totals are a second small
+    aggregation joined back, never a window over a hot group."""
+    spellings = (
+        staging.where(F.col("country_code").isNotNull() & F.col("region").isNotNull())
+        .groupBy("country_code", F.lower(F.trim("region")).alias("region_key"), "region")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    forms = (
+        spellings.groupBy("country_code", "region_key")
+        .agg(F.count(F.lit(1)).alias("spellings"))
+        .where(F.col("spellings") > 1)
+    )
+    return spellings.join(forms, ["country_code", "region_key"]).orderBy(
+        "country_code", "region_key", F.desc("rows"), "region"
+    )
+
+
 def repeated_deliveries(staging: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (nulls equal): delivery and copies."""
     return (
@@ -211,3 +234,9 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"count(*) AS total_rows FROM sightings"
     for c in STAGING_COLUMNS
 )
+
+REGION_NAME_VARIANTS_SQL = """WITH s AS (
+  SELECT country_code, lower(trim(region, ' ')) AS region_key, region, count(*) AS rows
+  FROM sightings WHERE country_code IS NOT NULL AND region IS NOT NULL GROUP BY ALL),
+f AS (SELECT country_code, region_key, count(*) AS spellings FROM s GROUP BY ALL HAVING count(*) > 1)
+SELECT country_code, region_key, region, rows, spellings FROM s JOIN f USING (country_code, region_key)"""

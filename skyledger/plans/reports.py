@@ -6,7 +6,7 @@ functions work on the star joined back together (``plans.star.star_view``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import (
@@ -188,6 +188,40 @@ def shape_share_by_region(loaded: DataFrame, country_code: str = "USA") -> DataF
     return with_share(counts, ["state"], "sightings_count").orderBy("state", "ufo_shape")
 
 
+def grid_density(loaded: DataFrame, cell_degrees: int = 1) -> DataFrame:
+    """Loaded sightings per latitude and longitude cell of ``cell_degrees``: count,
+    distinct place names and mean duration, the data behind a density map.
+
+    A cell is named by the floor of its south-west corner.  Counting is partial
+    before the shuffle, so the cell of the busiest place costs one row per input
+    partition; the distinct count is Spark's two-level exact distinct."""
+
+    def cell(c: str) -> Column:
+        return (F.floor(F.col(c) / F.lit(cell_degrees)) * F.lit(cell_degrees)).cast("int")
+
+    return (
+        loaded.groupBy(cell("latitude").alias("lat_cell"), cell("longitude").alias("lon_cell"))
+        .agg(
+            F.count(F.lit(1)).alias("sightings_count"),
+            F.count_distinct("locale").alias("distinct_locales"),
+            F.avg(SECONDS).alias("avg_encounter_seconds"),
+        )
+        .orderBy(F.desc("sightings_count"), "lat_cell", "lon_cell")
+    )
+
+
+def season_daypart_shape_counts(loaded: DataFrame) -> DataFrame:
+    """Loaded sightings per supplied season, part of the day and shape, with the
+    shape's share of its season and part of the day (seasons as written, so
+    'summer' and 'Summer' stay apart)."""
+    counts = loaded.groupBy("season", time_of_day("hour").alias("time_of_day"), "ufo_shape").agg(
+        F.count(F.lit(1)).alias("sightings_count")
+    )
+    return with_share(counts, ["season", "time_of_day"], "sightings_count").orderBy(
+        "season", daypart_rank("time_of_day"), F.desc("sightings_count"), "ufo_shape"
+    )
+
+
 PLACE_COLUMNS = ["country_code", "region", "locale", "latitude", "longitude"]
 
 
@@ -338,3 +372,15 @@ RUNNING_STATE_COUNTS_SQL = f"""{_LOADED}
 SELECT region AS state, count(*) AS sightings_count,
        coalesce(avg(length_of_encounter_seconds), 0.0)::DOUBLE AS avg_encounter_seconds
 FROM loaded WHERE country_code = 'USA' GROUP BY region"""
+
+GRID_DENSITY_SQL = f"""{_LOADED}
+SELECT CAST(floor(latitude) AS INTEGER) AS lat_cell, CAST(floor(longitude) AS INTEGER) AS lon_cell,
+       count(*) AS sightings_count, count(DISTINCT locale) AS distinct_locales,
+       avg(length_of_encounter_seconds) AS avg_encounter_seconds
+FROM loaded GROUP BY ALL"""
+
+SEASON_DAYPART_SHAPE_COUNTS_SQL = f"""{_LOADED},
+c AS (SELECT season, {_TIME_OF_DAY} AS time_of_day, ufo_shape, count(*) AS sightings_count
+      FROM loaded GROUP BY ALL)
+SELECT season, time_of_day, ufo_shape, sightings_count,
+       sightings_count / sum(sightings_count) OVER (PARTITION BY season, time_of_day) AS share FROM c"""

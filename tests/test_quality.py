@@ -71,3 +71,25 @@ def test_calendar_consistency_and_null_profile(spark):
     nulls = {r["column_name"]: (r["null_count"], r["total_rows"]) for r in quality.null_profile(df).collect()}
     assert nulls["date_time"] == (1, 3) and nulls["year"] == (1, 3) and nulls["report_id"] == (0, 3)
     assert len(nulls) == 18
+
+
+def test_region_spellings_that_differ_in_case_or_blanks(spark):
+    staging = rows_df(
+        spark,
+        [
+            {"region": "New York"},
+            {"region": "New York"},
+            {"region": "new york"},
+            {"region": "New York "},
+            {"region": "Ohio"},
+            {"region": "ohio", "country_code": "CAN"},  # same text, other country: no variant
+            {"region": None},
+            {"region": "Texas"},
+        ],
+    )
+    got = [tuple(r) for r in quality.region_name_variants(staging).collect()]
+    assert got == [
+        ("USA", "new york", "New York", 2, 3),
+        ("USA", "new york", "New York ", 1, 3),
+        ("USA", "new york", "new york", 1, 3),
+    ]

@@ -68,3 +68,42 @@ def test_shares_and_hotspots(spark):
     assert shares == {("Washington", "light"): 5 / 6, ("Washington", "disk"): 1 / 6, ("washington", "disk"): 1.0}
     hot = reports.locale_hotspots(loaded, k=2).collect()
     assert [(r["rank"], r["locale"], r["sightings_count"]) for r in hot] == [(1, "Cedar Hollow", 5), (2, "Elm", 1)]
+
+
+def test_grid_cells_floor_negative_coordinates(spark):
+    loaded = star.loaded_rows(
+        rows_df(
+            spark,
+            [
+                {"latitude": 47.9, "longitude": -122.1, "locale": "A", "length_of_encounter_seconds": 10},
+                {"latitude": 47.0, "longitude": -122.9, "locale": "B", "length_of_encounter_seconds": 30},
+                {"latitude": 47.5, "longitude": -122.5, "locale": "B", "length_of_encounter_seconds": None},
+                {"latitude": -0.5, "longitude": 0.0, "locale": "C"},
+                {"latitude": None, "longitude": 1.0},  # not loaded
+            ],
+        )
+    )
+    got = [tuple(r) for r in reports.grid_density(loaded).collect()]
+    assert got == [(47, -123, 3, 2, 20.0), (-1, 0, 1, 1, 60.0)]
+
+
+def test_season_daypart_shares_keep_season_spellings_apart(spark):
+    loaded = star.loaded_rows(
+        rows_df(
+            spark,
+            [
+                {"season": "Summer", "hour": 20, "ufo_shape": "fireball"},
+                {"season": "Summer", "hour": 21, "ufo_shape": "fireball"},
+                {"season": "Summer", "hour": 19, "ufo_shape": "light"},
+                {"season": "summer", "hour": 20, "ufo_shape": "light"},
+                {"season": "Summer", "hour": 8, "ufo_shape": "disk"},
+            ],
+        )
+    )
+    got = [tuple(r) for r in reports.season_daypart_shape_counts(loaded).collect()]
+    assert got == [
+        ("Summer", "Morning", "disk", 1, 1.0),
+        ("Summer", "Evening", "fireball", 2, 2 / 3),
+        ("Summer", "Evening", "light", 1, 1 / 3),
+        ("summer", "Evening", "light", 1, 1.0),
+    ]
