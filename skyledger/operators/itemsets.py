@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_checked
+from skyledger.session import checkpoint_root
 
 # Widest basket whose subsets are enumerated (2^16 - 1 subsets).
 MAX_ENUMERATED_ITEMS = 16
@@ -121,6 +122,12 @@ def association_rules(
     itemset is frequent, so both sides find their counts there.
     """
     by = list(by)
+    # The itemsets feed the splits and both count lookups, and each lookup is
+    # counted before it is broadcast.  They are few (the support threshold bounds
+    # them), so they are written once to the shared checkpoint folder rather than
+    # derived again from the baskets by every branch.
+    checkpoint_root(itemsets.sparkSession)
+    itemsets = itemsets.checkpoint()
     size = F.size("itemsets")
     splits = itemsets.where(size >= 2).select(
         *by,
