@@ -8,10 +8,11 @@ per-cluster sums, counts and squared errors, which a small aggregation combines;
 only centres and those sums reach the driver.
 
 * Starts are k-means++: each new centre is a row drawn with probability
-  proportional to its squared distance from the centres chosen so far.  Each
-  task draws one candidate per model from its rows, and the driver picks among
-  the task candidates in proportion to their tasks' total weights, which is an
-  exact weighted draw over all rows.
+  proportional to its squared distance from the centres chosen so far.  Every
+  row gets the key log(u) / weight for a uniform u; the row with the largest
+  key is an exact weighted draw (Efraimidis and Spirakis, 2006).  Each task
+  keeps its best row per model and a ``max_by`` aggregation picks the winner,
+  so the driver receives one row per model, whatever the number of tasks.
 * Iterations are Lloyd's.  A model stops when no row changes cluster between two
   consecutive passes, so its centres are the means of their rows and every row
   is nearest its own centre; or after ``max_iter`` passes.
@@ -65,14 +66,13 @@ def _task_helpers():
 
 
 def _seeding_step(cols, models, chosen, round_no):
-    """Per task: for each model, the total k-means++ weight and one weighted candidate."""
+    """Per task: for each model, its row with the largest sampling key."""
     d = len(cols)
     _sq_dist, _batches = _task_helpers()
 
     def run(it):
         pid = TaskContext.get().partitionId()
-        total = {m: 0.0 for m in models}
-        cand = {m: None for m in models}
+        best = {m: (-np.inf, None) for m in models}
         rngs = {m: np.random.default_rng([seed, round_no, pid]) for m, seed in models.items()}
         for x in _batches(it, cols):
             for m in models:
@@ -80,19 +80,18 @@ def _seeding_step(cols, models, chosen, round_no):
                     w = _sq_dist(x, np.asarray(chosen[m])).min(axis=1)
                 else:
                     w = np.ones(len(x))
-                wb = float(w.sum())
-                if wb <= 0:
+                u = rngs[m].random(len(x))
+                live = w > 0
+                if not live.any():
                     continue
-                rng = rngs[m]
-                pick = x[rng.choice(len(x), p=w / wb)]
-                if rng.random() * (total[m] + wb) < wb:
-                    cand[m] = pick
-                total[m] += wb
-        rows = []
-        for m in models:
-            if cand[m] is not None:
-                rows.append([m, total[m], *cand[m].tolist()])
-        yield pd.DataFrame(rows, columns=["model", "weight", *[f"x{i}" for i in range(d)]])
+                keys = np.full(len(x), -np.inf)
+                # log(u) is negative; dividing by a larger weight brings it closer to 0.
+                keys[live] = np.log(np.maximum(u[live], np.finfo(float).tiny)) / w[live]
+                i = int(keys.argmax())
+                if keys[i] > best[m][0]:
+                    best[m] = (float(keys[i]), x[i])
+        rows = [[m, key, *row.tolist()] for m, (key, row) in best.items() if row is not None]
+        yield pd.DataFrame(rows, columns=["model", "key", *[f"x{i}" for i in range(d)]])
 
     return run
 
@@ -161,25 +160,22 @@ def fit_many(
         if m.k > n:
             raise ValueError(f"k = {m.k} is larger than the {n} rows")
 
-    seed_schema = "model int, weight double, " + ", ".join(f"x{i} double" for i in range(d))
+    seed_schema = "model int, key double, " + ", ".join(f"x{i} double" for i in range(d))
+    point = F.array(*[F.col(f"x{i}") for i in range(d)])
     chosen: dict[int, list] = {m.model_id: [] for m in models}
     for round_no in range(max(m.k for m in models)):
         active = {m.model_id: m.seed for m in models if m.k > round_no}
         step = _seeding_step(cols, active, {i: chosen[i] for i in active}, round_no)
-        cands = data.mapInPandas(step, seed_schema).collect()
-        by_model: dict[int, list] = {}
-        for r in cands:
-            by_model.setdefault(r["model"], []).append(r)
-        for mid, seed in active.items():
-            rows = by_model.get(mid, [])
-            rng = np.random.default_rng([seed, round_no, 1 << 20])
-            if rows:
-                w = np.array([r["weight"] for r in rows])
-                r = rows[rng.choice(len(rows), p=w / w.sum())]
-                chosen[mid].append([r[f"x{i}"] for i in range(d)])
-            else:
-                # Every row already coincides with a centre: repeat one.
-                chosen[mid].append(list(chosen[mid][-1]))
+        winners = (
+            data.mapInPandas(step, seed_schema)
+            .groupBy("model")
+            .agg(F.max_by(point, "key").alias("point"))
+            .collect()
+        )
+        picked = {r["model"]: list(r["point"]) for r in winners}
+        for mid in active:
+            # No winner means every row already coincides with a centre: repeat one.
+            chosen[mid].append(picked.get(mid, list(chosen[mid][-1]) if chosen[mid] else None))
 
     lloyd_schema = (
         "model int, cluster int, count long, "
