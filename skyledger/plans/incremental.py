@@ -175,7 +175,7 @@ class IncrementalWarehouse:
                     known = F.broadcast(known)
                 cond = reduce(lambda a, b: a & b, [firsts[c].eqNullSafe(known[c]) for c in cols])
                 firsts = firsts.join(known, cond, "left_anti")
-            new = assign_keys(firsts, key, list(cols), start=int(totals[key]) + 1, group_by=BATCH)
+            new = assign_keys(firsts, key, list(cols), start=int(totals[key]) + 1, group_by=BATCH, copies=False)
             if name == DIM_TIME:
                 new = new.withColumn("is_weekend", is_weekend("date_time"))
             self._write(new, name)

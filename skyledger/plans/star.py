@@ -48,7 +48,7 @@ def build_dimension(
     numbered from ``start``.  Partial aggregation collapses hot tuples before the
     shuffle."""
     distinct = staging.select(*cols).distinct()
-    return assign_keys(distinct, key, list(cols), start=start)
+    return assign_keys(distinct, key, list(cols), start=start, copies=False)
 
 
 def dim_time(staging: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from skyledger.operators import keys
 from skyledger.operators.keys import assign_keys
 from skyledger.plans import star, warehouse
 from skyledger.schema import REPORT_COLUMNS, STAGING_COLUMNS
@@ -64,6 +65,26 @@ def test_assign_keys_is_consecutive_and_repeatable(spark):
     assert a.exceptAll(b.select(*a.columns)).count() == 0
 
 
+def test_a_hot_group_of_copies_is_numbered_in_chunks(spark):
+    # 500 copies of one row, 40 of another, and distinct rows, in two groups.
+    rows = [(0, 7, "hot")] * 500 + [(1, 7, "hot")] * 40 + [(0, 8, "warm")] * 9 + [(g, i, "x") for g in (0, 1) for i in range(100, 150)]
+    df = spark.createDataFrame(rows, "batch int, id long, tag string").repartition(6)
+    assert keys.largest_copy_group(df, ["batch", "id"]) == 500
+    plain = assign_keys(df, "k", ["id"], start=5, buckets=3, group_by="batch", copies=False)
+    chunked = assign_keys(df, "k", ["id"], start=5, buckets=3, group_by="batch", max_copies=16)
+    for out in (plain, chunked):
+        got = out.collect()
+        assert sorted(r["k"] for r in got) == list(range(5, 5 + len(rows)))
+        assert sorted((r["batch"], r["id"], r["tag"]) for r in got) == sorted(rows)
+        first = [r["k"] for r in got if r["batch"] == 0]
+        assert max(first) < min(r["k"] for r in got if r["batch"] == 1)
+    # The same input numbered again gives the same key ranges per distinct row.
+    again = assign_keys(df.repartition(3), "k", ["id"], start=5, buckets=3, group_by="batch", max_copies=16)
+    def ranges(out):
+        return sorted(out.groupBy("batch", "id", "tag").agg(F.min("k"), F.max("k")).collect())
+    assert ranges(chunked) == ranges(again)
+
+
 def test_grouped_keys_run_group_after_group(spark):
     df = spark.range(0, 300).select((F.col("id") % 3).alias("batch"), "id")
     k = assign_keys(df, "k", ["id"], start=1, buckets=4, group_by="batch").collect()
