@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.llm.segments import SegmentEncoder
+from skyledger.llm.segments import SegmentEncoder, byte_characters
 
 #: Splits a text into the pieces within which bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,11 +42,9 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def byte_characters() -> list[str]:
-    """A printable character for each byte: itself if Latin-1 prints it, else one from 256 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+def _whole(segment: str) -> bool:
+    """Whether the split pattern leaves a segment whole: letters, with a blank before them or not."""
+    return (segment[1:] if segment[0] == " " else segment).isalpha()
 
 
 def tokenizer_json(ranks: dict[bytes, int]) -> str:
@@ -85,14 +83,14 @@ def encode(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids",
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = SegmentEncoder(spec.value, _SEGMENT.findall)
+        encoder = SegmentEncoder(spec.value, _SEGMENT.findall, _whole)
         for batch in batches:
             parts = [_lists(encoder.ids(batch.slice(i, _SLICE).to_pylist())) for i in range(0, len(batch), _SLICE)]
             yield pa.concat_arrays(parts) if parts else _lists([])
 
     @F.arrow_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
     def located(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = SegmentEncoder(spec.value, _SEGMENT.findall)
+        encoder = SegmentEncoder(spec.value, _SEGMENT.findall, _whole)
         for batch in batches:
             rows = [encoder.offsets(text).tolist() for text in batch.to_pylist()]
             yield pa.array(rows, pa.list_(pa.list_(pa.int32())))

@@ -92,8 +92,28 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return out[:n]
 
 
+#: 2 for a comma or full stop, 1 for other marks, by Latin-1 code.
+_MARKS = bytes(2 if chr(c) in ",." else int(not (chr(c).isalnum() or chr(c) in "\t\n\v\f\r \x85\xa0")) for c in range(256))
+
+
 def _cut(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
+    """A text at its blanks, and in common cases before commas and full stops.
+
+    The tokenizer lowers case and splits letters from marks, so doing that first gives the
+    same ids and fewer distinct segments.  It also composes accents and keeps runs of marks
+    together, so texts with characters beyond Latin-1 or with a comma or full stop after
+    another mark are only cut at blanks."""
+    try:
+        marks = text.encode("latin-1").translate(_MARKS)
+    except UnicodeEncodeError:
+        marks = None
+    if marks is None or b"\1\2" in marks or b"\2\2" in marks:
+        return text.replace("\n", " ").split(" ")
+    return text.lower().replace(",", " ,").replace(".", " .").replace("\n", " ").split(" ")
+
+
+def _lower_letters(segment: str) -> bool:
+    return segment.isalpha() and segment.islower() and max(segment) <= "\xff"
 
 
 def write_ids(df: DataFrame, path: str, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -106,7 +126,7 @@ def write_ids(df: DataFrame, path: str, tokenizer_file: str, end_id: int, key: s
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SegmentEncoder(spec.value, _cut)
+        encoder = SegmentEncoder(spec.value, _cut, _lower_letters)
         shard, before, number = TaskContext.get().partitionId(), 0, 0
         keys: list[int | None] = []
         parts: list[bytes] = []

@@ -1,8 +1,8 @@
 """Tokenising texts segment by segment with a bounded cache of what was seen.
 
-Natural text repeats its words, so a tokenizer need only see each distinct
-segment once per worker.  A segment's ids are kept as little-endian 32-bit
-bytes; a text is then the concatenation of its segments' bytes.
+Natural text repeats its words, so a tokenizer need only see each distinct segment once
+in a while.  A segment's ids are kept as little-endian 32-bit bytes; a text is then the
+concatenation of its segments' bytes.
 """
 
 from __future__ import annotations
@@ -12,37 +12,53 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-#: Distinct segments kept per Python worker, about 250 bytes each.
-CACHED_SEGMENTS = 400_000
+#: Segments kept per Python worker in each of two generations, about 250 bytes each.
+CACHED_SEGMENTS = 200_000
+
+
+def byte_characters() -> list[str]:
+    """A printable character for each byte: itself if Latin-1 prints it, else one from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
 class SegmentEncoder:
-    """Encodes texts with a ``tokenizers`` tokenizer given as its JSON.
+    """Encodes texts with a byte-level ``tokenizers`` tokenizer given as its JSON.
 
-    ``cut`` must split a text where no token can span the border, so that the ids
-    of the segments in order are the ids of the text.
-    """
+    ``cut`` must split a text where no token can span the border, so that the ids of the
+    segments in order are the ids of the text.  ``plain`` says whether the tokenizer would
+    leave a segment unchanged and whole before it merges bytes; such a segment goes
+    straight to the merges."""
 
-    def __init__(self, tokenizer_json: str, cut: Callable[[str], list[str]]):
+    def __init__(self, tokenizer_json: str, cut: Callable[[str], list[str]], plain: Callable[[str], bool]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._cut = cut
+        self._merge = self._tokenizer.model.tokenize
+        self._cut, self._plain = cut, plain
+        self._shown = dict(enumerate(byte_characters()))
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _encode(self, segment: str) -> bytes:
+        if self._plain(segment):
+            shown = segment.encode("utf-8").decode("latin-1").translate(self._shown)
+            ids = [token.id for token in self._merge(shown)]
+        else:
+            ids = self._tokenizer.encode(segment, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
 
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
         cut = [self._cut(text) if text else [] for text in texts]
         if len(self._ids) > CACHED_SEGMENTS:
-            self._ids = {}
-        known = self._ids
-        new = [s for s in set().union(*cut) if s not in known]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for segment, found in zip(part, self._tokenizer.encode_batch(part, add_special_tokens=False)):
-                known[segment] = np.array(found.ids, dtype="<u4").tobytes()
+            self._older, self._ids = self._ids, {}
+        known, older = self._ids, self._older
+        for segment in set().union(*cut) - known.keys():
+            known[segment] = older[segment] if segment in older else self._encode(segment)
         return [b"".join(map(known.__getitem__, segments)) for segments in cut]
 
     def offsets(self, text: str | None) -> np.ndarray:
