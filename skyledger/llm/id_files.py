@@ -35,13 +35,25 @@ BLOCK_IDS = 65_536
 _BLOCKS = "shard int, block int, ids_before long, n_ids long, doc_ids array<long>, ends array<long>, words binary"
 
 
+_LIMITS = np.array([1 << w for w in WIDTHS], dtype=np.uint64)
+#: The narrowest selector for each value of up to 16 bits.
+_NEEDED = (np.searchsorted(_LIMITS, np.arange(1 << 16, dtype=np.uint64), side="right") + 1).astype(np.int8)
+
+
+def _needed(values: np.ndarray) -> np.ndarray:
+    """The narrowest selector that holds each value; one more than there are for an escape."""
+    out = _NEEDED[np.minimum(values, np.uint64(0xFFFF)).astype(np.int64)]
+    large = np.flatnonzero(values > 0xFFFF)
+    out[large] = np.searchsorted(_LIMITS, values[large], side="right") + 1
+    return out
+
+
 def pack(values: np.ndarray) -> np.ndarray:
     """Simple-8b words of unsigned 64-bit values."""
     values = np.asarray(values, dtype=np.uint64)
     n = len(values)
-    # The narrowest selector that holds each value; zeros behind the end fit any.
-    need = np.zeros(n + 60, dtype=np.int8)
-    need[:n] = np.searchsorted(np.array([1 << w for w in WIDTHS], dtype=np.uint64), values, side="right") + 1
+    need = np.zeros(n + 60, dtype=np.int8)  # zeros behind the end fit any selector
+    need[:n] = _needed(values)
     select = np.zeros(n, dtype=np.int8)
     for s in range(len(WIDTHS), 0, -1):
         over = np.concatenate([[0], np.cumsum(need > s, dtype=np.int32)])
@@ -164,7 +176,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before; ``ids`` are little-endian
     unsigned 32-bit integers, the end id included."""
     blocks = spark.read.schema(_BLOCKS).parquet(path)
-    # One row per shard, that is per written file.
+    # One row per shard, that is per written file, so this stays small.
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("in_shard"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("shard", F.coalesce(F.sum("in_shard").over(earlier), F.lit(0)).alias("shard_start"))
@@ -183,7 +195,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    placed = blocks.join(starts, "shard").select(
+    placed = blocks.join(F.broadcast(starts), "shard").select(
         (F.col("shard_start") + F.col("ids_before")).alias("first"), "n_ids", "doc_ids", "ends", "words"
     )
     return placed.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")

@@ -23,6 +23,18 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+class _Cache(dict):
+    """Ids by segment, made by ``encode`` where missing."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, segment: str) -> bytes:
+        self[segment] = ids = self._encode(segment)
+        return ids
+
+
 class SegmentEncoder:
     """Encodes texts with a byte-level ``tokenizers`` tokenizer given as its JSON.
 
@@ -40,10 +52,11 @@ class SegmentEncoder:
         self._merge = self._tokenizer.model.tokenize
         self._cut, self._plain = cut, plain
         self._shown = dict(enumerate(byte_characters()))
-        self._ids: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._ids, self._older = _Cache(self._encode), _Cache(self._encode)
 
     def _encode(self, segment: str) -> bytes:
+        if segment in self._older:
+            return self._older[segment]
         if self._plain(segment):
             shown = segment.encode("utf-8").decode("latin-1").translate(self._shown)
             ids = [token.id for token in self._merge(shown)]
@@ -53,13 +66,12 @@ class SegmentEncoder:
 
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        cut = [self._cut(text) if text else [] for text in texts]
-        if len(self._ids) > CACHED_SEGMENTS:
-            self._older, self._ids = self._ids, {}
-        known, older = self._ids, self._older
-        for segment in set().union(*cut) - known.keys():
-            known[segment] = older[segment] if segment in older else self._encode(segment)
-        return [b"".join(map(known.__getitem__, segments)) for segments in cut]
+        out = []
+        for text in texts:
+            if len(self._ids) > CACHED_SEGMENTS:
+                self._older, self._ids = self._ids, _Cache(self._encode)
+            out.append(b"".join(map(self._ids.__getitem__, self._cut(text))) if text else b"")
+        return out
 
     def offsets(self, text: str | None) -> np.ndarray:
         """Start and end of every token in ``text``, in characters, one row per token.
