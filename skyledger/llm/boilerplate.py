@@ -6,8 +6,8 @@ task.  Where the estimate is too close to the limit to decide, sites are counted
 exactly.  A recurring line stays where it comes first, by document key and position,
 and goes everywhere else, so no content is lost.
 
-Lines are compared in lower case with runs of white space as one blank.  Short lines
-recur by chance and always stay.
+Lines are compared in lower case without blanks around them.  Short lines recur by
+chance and always stay.
 
 Results for odd input: a null text stays null and an empty one empty; a null site
 isn't counted; equal rows are treated alike, so all copies of the first row keep its
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: A line on so many sites is boilerplate.
 SITES = 3
 
-#: Words that a line needs to count.
+#: Words that a line needs to count, by the blanks between them.
 LINE_WORDS = 4
 
 #: Size of the sketches as a power of two, and three times their relative error.
@@ -37,7 +37,7 @@ def remove_boilerplate(
     key_, text_ = F.col(f"`{key}`"), F.col(f"`{text}`")
     # Two hashes of 64 bits each identify a row, and likewise a line.
     row = F.struct(F.xxhash64(key_, text_).alias("a"), F.xxhash64(text_, key_).alias("b"))
-    plain = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
+    plain = F.trim(F.lower("line"))
     lines = (
         df.select(row.alias("row"), key_.alias("key"), F.col(f"`{site}`").alias("site"), F.posexplode(F.split(text_, "\n")).alias("place", "line"))
         .withColumn("line", plain)

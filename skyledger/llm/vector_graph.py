@@ -33,7 +33,7 @@ COSINE = 0.93
 
 #: Vectors to a cluster, about, and clusters that each vector is in.
 CLUSTER_VECTORS = 500
-OVERLAP = 3
+OVERLAP = 4
 
 #: Centres per label, at most, and how alike they may be; with more vectors, clusters are cut
 #: into blocks that are searched two at a time.
