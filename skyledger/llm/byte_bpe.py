@@ -122,4 +122,4 @@ def decode(df: DataFrame, rank_file: str, ids: str = "ids", data: str = "decoded
 
     Ids that end within a character give U+FFFD in the text."""
     out = df.withColumn(data, decoded(rank_file, F.col(f"`{ids}`"), df.sparkSession))
-    return out.withColumn(text, F.decode(F.col(f"`{data}`"), F.lit("UTF-8"))) if text else out
+    return out.withColumn(text, F.make_valid_utf8(F.col(f"`{data}`").cast("string"))) if text else out
