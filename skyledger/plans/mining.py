@@ -55,11 +55,12 @@ def binned_features(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def feature_stats(rows: DataFrame) -> dict[str, tuple[float, float]]:
     """Mean and population standard deviation of each clustering feature (one pass;
-    only these six numbers reach the driver)."""
+    only a few numbers reach the driver).  The deviation of a constant feature is
+    exactly 0, whatever rounding makes of its variance."""
     feats = rows.select(F.col("latitude"), F.col("longitude"), log_duration(SECONDS).alias("log_duration"))
     aggs = []
     for c in FEATURES:
-        aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_pop(c).alias(f"{c}_sd")]
+        aggs += [F.avg(c).alias(f"{c}_mean"), F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(f"{c}_sd")]
     r = feats.agg(*aggs).first()
     return {c: (r[f"{c}_mean"] or 0.0, r[f"{c}_sd"] or 0.0) for c in FEATURES}
 

@@ -145,31 +145,21 @@ def word_weights(counts: DataFrame, docs: DataFrame, groups: int = 4, k: int = 5
     )
 
 
-def approx_top_words(
-    texts: DataFrame,
-    min_share: float = 0.005,
-    sample_tokens: int = 10_000_000,
-    seed: int = 42,
-) -> DataFrame:
-    """Heavy-hitter words with estimated counts, from a Bernoulli sample of word
-    occurrences.
-
-    The sampling rate keeps about ``sample_tokens`` occurrences whatever the size
-    of the corpus (all of them when it is smaller), so the exact aggregation runs
-    over a bounded sample; counts are scaled back up.  A word is reported when its
-    estimate reaches 90% of ``min_share`` of all occurrences, midway between the
-    share that must be reported and the share that must not.
+def approx_top_words(texts: DataFrame, min_share: float = 0.005, tracked_words: int = 10_000) -> DataFrame:
+    """Heavy-hitter words with estimated counts, from one pass over all words.
+
+    A sketch tracks a bounded number of words, so its size doesn't grow with the
+    vocabulary; its counts are off by at most about 3.5 / ``tracked_words`` of all
+    occurrences.  A word is reported when its estimate reaches 90% of ``min_share`` of
+    all occurrences, midway between the share that must be reported and the share that
+    must not.
     """
-    occ = words(texts).select("word")
-    total = occ.count()
-    if total == 0:
-        return occ.select("word", F.lit(0).cast("long").alias("approx_count")).limit(0)
-    rate = min(1.0, sample_tokens / total)
-    sample = occ if rate >= 1.0 else occ.where(F.rand(seed) < rate)
-    est = sample.groupBy("word").agg((F.count(F.lit(1)) / F.lit(rate)).alias("_est"))
+    most = int(2 / min_share)  # more words than can have that share
+    found = words(texts).agg(F.expr(f"approx_top_k(word, {most}, {tracked_words})").alias("top"), F.count("*").alias("total"))
     return (
-        est.where(F.col("_est") >= F.lit(0.9 * min_share * total))
-        .select("word", F.round("_est").cast("long").alias("approx_count"))
+        found.select(F.inline("top").alias("word", "approx_count"), "total")
+        .where(F.col("approx_count") >= 0.9 * min_share * F.col("total"))
+        .select("word", "approx_count")
         .orderBy(F.desc("approx_count"), "word")
     )
 

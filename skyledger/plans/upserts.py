@@ -11,6 +11,8 @@ merge that stops before its marker leaves no visible trace.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file holding ``text``."""
+    """Create a small marker file holding ``text``; it appears whole or not at all."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(unfinished, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    fs.rename(unfinished, p)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -111,20 +115,25 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The table: newest committed row per key."""
         snap = self._snapshot()
-        paths = [] if snap is None else [f"{self.dir}/snapshot/v{snap}"]
-        paths += [f"{self.dir}/delta/v{v}" for v in self.committed() if snap is None or v > snap]
+        paths, folded = [], set()
+        if snap is not None:
+            paths = [f"{self.dir}/snapshot/v{snap}"]
+            folded = set(read_marker(self.spark, f"{self.dir}/_commits/{snap}.snapshot").split())
+        paths += [f"{self.dir}/delta/v{v}" for v in self.committed() if str(v) not in folded]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self._latest(self.spark.read.schema(self.schema).parquet(*paths))
 
     def compact(self) -> None:
-        """Fold all committed deltas into one snapshot at the newest version."""
+        """Fold all committed deltas into a new snapshot, which lists their versions.
+
+        A batch may still arrive with a lower version; it isn't listed, so it is read."""
         versions = self.committed()
         if not versions:
             return
-        top = versions[-1]
-        self.read().write.mode("overwrite").parquet(f"{self.dir}/snapshot/v{top}")
-        write_marker(self.spark, f"{self.dir}/_commits/{top}.snapshot")
+        number = (self._snapshot() or 0) + 1
+        self.read().write.mode("overwrite").parquet(f"{self.dir}/snapshot/v{number}")
+        write_marker(self.spark, f"{self.dir}/_commits/{number}.snapshot", " ".join(map(str, versions)))
 
 
 def upsert_in_batches(

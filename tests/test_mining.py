@@ -135,3 +135,8 @@ def test_duration_quantiles_over_the_mining_rows(spark, data_root):
         vs = by_shape[r["ufo_shape"]]
         assert r["rows"] == len(vs)
         assert all(_quantile_ok(vs, q, r[name]) for name, q in mining.DURATION_QUANTILES.items())
+
+
+def test_constant_features_scale_to_exactly_zero(spark):
+    rows = rows_df(spark, [{"latitude": 47.18325, "longitude": float(i)} for i in range(50)]).repartition(3)
+    assert {r[mining.SCALED[0]] for r in mining.scaled_features(rows).collect()} == {0.0}

@@ -47,6 +47,11 @@ def test_latest_delivery_wins_even_with_nulls_and_in_any_batch_order(spark, scra
     assert got.where("report_id = 1").first()["received_at"] == D2
     table.compact()
     assert table.read().exceptAll(got).count() == 0
+    # A batch with a lower version than the compacted ones still counts.
+    assert table.merge(rows_df(spark, [{"report_id": 77}]), 0)
+    assert table.read().count() == 4
+    table.compact()
+    assert table.read().count() == 4
 
 
 def test_range_rules_in_order_and_nulls_break_nothing(spark):

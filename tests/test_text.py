@@ -1,5 +1,7 @@
 """Word analysis on a small hand-built corpus."""
 
+from pyspark.sql import functions as F
+
 from skyledger.plans import star, text
 
 from conftest import duck_rows, rows_df
@@ -43,8 +45,6 @@ def test_top_words_summary_matrix_and_weights(spark):
 
 
 def test_approximate_heavy_hitters_meet_the_bounds(spark):
-    from pyspark.sql import functions as F
-
     # Skewed synthetic vocabulary: word k appears in proportion to 1 / (k + 1).
     n = 40000
     words = F.concat(F.lit("word"), F.floor(F.lit(60.0) / (F.rand(7) * 60 + 1)).cast("int").cast("string"))
@@ -62,7 +62,21 @@ def test_approximate_heavy_hitters_meet_the_bounds(spark):
             assert w not in got
     for w, est in got.items():
         assert abs(est - exact[w]) <= 0.001 * total
-    # With a small sample the counts are scaled up from the sampled occurrences.
-    sampled = {r["word"]: r["approx_count"] for r in text.approx_top_words(texts, sample_tokens=total // 2).collect()}
-    top = max(exact, key=exact.get)
-    assert abs(sampled[top] - exact[top]) <= 6 * (exact[top] ** 0.5)
+
+
+
+def test_approx_top_words_over_a_large_skewed_vocabulary(spark):
+    # Made-up words: a few common ones among 120,000 that occur once.
+    common = {"alder": 0.03, "birch": 0.0101, "cedar": 0.0051, "daisy": 0.0039}
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "bcdfghjklm")
+    rare = spark.range(120_000).select(F.concat(F.lit("rare"), letters).alias("word"))
+    total = 120_000 / (1 - sum(common.values()))
+    counts = {w: round(share * total) for w, share in common.items()}
+    parts = [spark.range(n).select(F.lit(w).alias("word")) for w, n in counts.items()]
+    words = rare
+    for part in parts:
+        words = words.unionAll(part)
+    texts = words.repartition(6).select(F.lit("light").alias("ufo_shape"), F.col("word").alias("description"))
+    found = {r["word"]: r["approx_count"] for r in text.approx_top_words(texts).collect()}
+    assert set(found) == {"alder", "birch", "cedar"}
+    assert all(abs(found[w] - counts[w]) <= 0.001 * total for w in found)
