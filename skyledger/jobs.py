@@ -192,6 +192,11 @@ def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.region_name_variants(read_sightings(spark, data_dir))
 
 
+def shape_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape spellings that differ only in case or surrounding white space."""
+    return quality.shape_name_variants(read_sightings(spark, data_dir))
+
+
 def region_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed regions without a lookup entry."""
     return quality.region_code_check(

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.text import WHITE_SPACE_CLASS
 from skyledger.functions.calendar import expected_season
 from skyledger.schema import STAGING_COLUMNS
 
@@ -44,6 +45,18 @@ def region_code_check(staging: DataFrame, region_codes: DataFrame) -> DataFrame:
     return pairs.join(F.broadcast(lookup), ["country_code", "region"], "left_anti")
 
 
+def shape_name_variants(staging: DataFrame) -> DataFrame:
+    """Reported shapes that differ only in letter case or surrounding white space: the
+    shared ``shape_name``, each spelling, and its rows.  Shapes with one spelling are
+    left out.  Spellings are counted before they are compared, so a common shape is one
+    row per task in the shuffle."""
+    name = F.lower(F.regexp_replace("ufo_shape", rf"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+\z", ""))
+    spellings = staging.where("ufo_shape IS NOT NULL").groupBy("ufo_shape").agg(F.count("*").alias("occurrences"))
+    spellings = spellings.select(name.alias("shape_name"), "ufo_shape", "occurrences")
+    shared = spellings.groupBy("shape_name").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return spellings.join(shared, "shape_name").orderBy("shape_name", "ufo_shape")
+
+
 def region_name_variants(staging: DataFrame) -> DataFrame:
     """Region spellings of the feed that differ only in letter case or surrounding
     blanks: per country, the shared normal form, each spelling with its rows, and

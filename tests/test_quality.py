@@ -98,3 +98,17 @@ def test_region_spellings_that_differ_in_case_or_blanks(spark):
         ("USA", "new york", "New York ", 1, 3),
         ("USA", "new york", "new york", 1, 3),
     ]
+
+
+def test_shape_spellings_that_share_a_name(spark):
+    shapes = ["light", "Light", " light", "light", "disk", "DISK\u00a0", "Orb ", "", " \t", None]
+    got = [tuple(r) for r in quality.shape_name_variants(rows_df(spark, [{"ufo_shape": s} for s in shapes])).collect()]
+    assert got == [
+        ("", "", 1),
+        ("", " \t", 1),
+        ("disk", "DISK\u00a0", 1),
+        ("disk", "disk", 1),
+        ("light", " light", 1),
+        ("light", "Light", 1),
+        ("light", "light", 2),
+    ]
