@@ -13,9 +13,8 @@ only centres and those sums reach the driver.
   key is an exact weighted draw (Efraimidis and Spirakis, 2006).  Each task
   keeps its best row per model and a ``max_by`` aggregation picks the winner,
   so the driver receives one row per model, whatever the number of tasks.
-* Iterations are Lloyd's.  A model stops when no row changes cluster between two
-  consecutive passes, so its centres are the means of their rows and every row
-  is nearest its own centre; or after ``max_iter`` passes.
+* Iterations are Lloyd's.  A model stops when its centres are the means of their rows
+  up to rounding, so every row is nearest its own centre; or after ``max_iter`` passes.
 """
 
 from __future__ import annotations
@@ -30,6 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Centres that move less than this between passes moved by rounding only.
+ROUNDING = 1e-10
+
+
 @dataclass
 class KMeansModel:
     """One fitted model: centres (k x d), per-cluster sizes and squared errors."""
@@ -54,8 +57,12 @@ def _task_helpers():
 
     def sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
         # Squared Euclidean distances, rows x centres, by explicit differences.
-        diff = x[:, None, :] - c[None, :, :]
-        return np.einsum("ijk,ijk->ij", diff, diff)
+        total = np.zeros((len(x), len(c)))
+        for i in range(x.shape[1]):
+            diff = np.subtract.outer(x[:, i], c[:, i])
+            diff *= diff
+            total += diff
+        return total
 
     def batches(it, cols):
         for pdf in it:
@@ -96,39 +103,22 @@ def _seeding_step(cols, models, chosen, round_no):
     return run
 
 
-def _lloyd_step(cols, current, previous):
+def _lloyd_step(cols, current):
     """Per task: per (model, cluster) counts, coordinate sums and squared errors
-    under the current centres, and how many rows changed cluster since the
-    previous centres (reported on cluster -1)."""
+    under the current centres."""
     d = len(cols)
     _sq_dist, _batches = _task_helpers()
 
     def run(it):
-        acc = {}
+        acc = {m: np.zeros((len(c), d + 2)) for m, c in current.items()}
         for x in _batches(it, cols):
             for m, c in current.items():
                 dist = _sq_dist(x, c)
                 a = dist.argmin(axis=1)
-                k = len(c)
-                cnt = np.bincount(a, minlength=k)
-                sums = np.stack([np.bincount(a, weights=x[:, j], minlength=k) for j in range(d)], axis=1)
-                sse = np.bincount(a, weights=dist[np.arange(len(x)), a], minlength=k)
-                changed = 0
-                if m in previous:
-                    changed = int((_sq_dist(x, previous[m]).argmin(axis=1) != a).sum())
-                if m in acc:
-                    pc, ps, pe, pch = acc[m]
-                    acc[m] = (pc + cnt, ps + sums, pe + sse, pch + changed)
-                else:
-                    acc[m] = (cnt, sums, sse, changed)
-        rows = []
-        for m, (cnt, sums, sse, changed) in acc.items():
-            for j in range(len(cnt)):
-                rows.append([m, j, int(cnt[j]), *sums[j].tolist(), float(sse[j]), 0])
-            rows.append([m, -1, 0, *([0.0] * d), 0.0, changed])
-        yield pd.DataFrame(
-            rows, columns=["model", "cluster", "count", *[f"s{i}" for i in range(d)], "sse", "changed"]
-        )
+                values = [np.ones(len(x)), *x.T, dist[np.arange(len(x)), a]]
+                acc[m] += np.stack([np.bincount(a, weights=v, minlength=len(c)) for v in values], axis=1)
+        rows = [[m, j, int(sums[0]), *sums[1:].tolist()] for m, clusters in acc.items() for j, sums in enumerate(clusters)]
+        yield pd.DataFrame(rows, columns=["model", "cluster", "count", *[f"s{i}" for i in range(d)], "sse"])
 
     return run
 
@@ -142,15 +132,17 @@ def fit_many(
 ) -> list[KMeansModel]:
     """Fit one k-means model per ``(k, seed)`` in ``specs`` over ``points[cols]``.
 
-    The features are cached once (repartitioned round-robin to at least the
-    default parallelism, so a small input still uses every core).
+    The features are cached once (a small input is repartitioned to the default
+    parallelism, so that it uses every core).
     """
     cols = list(cols)
     d = len(cols)
     spark = points.sparkSession
     data = points.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    parts = partitions or max(spark.sparkContext.defaultParallelism, data.rdd.getNumPartitions())
-    data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = partitions or spark.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < parts:
+        data = data.repartition(parts)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     n = data.count()
     models = [KMeansModel(i, k, seed) for i, (k, seed) in enumerate(specs)]
     if n == 0:
@@ -180,19 +172,18 @@ def fit_many(
     lloyd_schema = (
         "model int, cluster int, count long, "
         + ", ".join(f"s{i} double" for i in range(d))
-        + ", sse double, changed long"
+        + ", sse double"
     )
     current = {m.model_id: np.asarray(chosen[m.model_id], dtype=np.float64) for m in models}
-    previous: dict[int, np.ndarray] = {}
     running = {m.model_id: m for m in models}
     for it in range(max_iter):
         if not running:
             break
-        step = _lloyd_step(cols, {i: current[i] for i in running}, {i: previous[i] for i in running if i in previous})
+        step = _lloyd_step(cols, {i: current[i] for i in running})
         stats = (
             data.mapInPandas(step, lloyd_schema)
             .groupBy("model", "cluster")
-            .agg(*[F.sum(c).alias(c) for c in ["count", *[f"s{i}" for i in range(d)], "sse", "changed"]])
+            .agg(*[F.sum(c).alias(c) for c in ["count", *[f"s{i}" for i in range(d)], "sse"]])
             .collect()
         )
         per_model: dict[int, dict] = {}
@@ -206,25 +197,23 @@ def fit_many(
             sums = np.array([[rows[j][f"s{i}"] for i in range(d)] for j in range(m.k)])
             sse = np.array([rows[j]["sse"] for j in range(m.k)])
             m.iterations = it + 1
-            if mid in previous and rows[-1]["changed"] == 0:
-                m.centres, m.sizes, m.sse, m.converged = c, counts, sse, True
-                del running[mid]
-                continue
             new = c.copy()
             filled = counts > 0
             new[filled] = sums[filled] / counts[filled][:, None]
             m.centres, m.sizes, m.sse = c, counts, sse
-            previous[mid], current[mid] = c, new
+            current[mid] = new
+            if np.abs(new - c).max() <= ROUNDING:
+                m.converged = True
+                del running[mid]
     data.unpersist()
     return models
 
 
 def best_of(models: Sequence[KMeansModel]) -> dict[int, KMeansModel]:
-    """Lowest-inertia model for each k."""
+    """Lowest-inertia model for each k; one with empty clusters only if all have some."""
     best: dict[int, KMeansModel] = {}
-    for m in models:
-        if m.k not in best or m.inertia < best[m.k].inertia:
-            best[m.k] = m
+    for m in sorted(models, key=lambda m: (int((m.sizes == 0).sum()), m.inertia)):
+        best.setdefault(m.k, m)
     return best
 
 
