@@ -37,6 +37,11 @@ def title_case(s: str | Column) -> Column:
     return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
 
 
+def strip_white_space(text: str | Column) -> Column:
+    """Text without the white space at both ends."""
+    return F.regexp_replace(_col(text), rf"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+\z", "")
+
+
 def clean_text(text: str | Column) -> Column:
     """Lower-case, delete everything but ASCII letters and white space, and fold each
     run of white space into one blank; null text gives the empty string."""

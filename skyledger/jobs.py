@@ -2,21 +2,24 @@
 
 Each job takes a SparkSession and the folder that holds ``sightings.parquet``,
 ``report_lines.parquet`` and ``region_codes.parquet``, and returns a DataFrame.
-Jobs that write tables put them in a new folder under the session's
-``spark.checkpoint.dir`` (see ``skyledger.session``); the library functions they
-call also accept explicit paths.
+Jobs that write tables take the folder for them as ``out_dir``; the default is a new one
+under the session's ``spark.checkpoint.dir`` (see ``skyledger.session``).  Run again on the
+same folder, incremental and streaming loads resume where they stopped, and other jobs
+replace their tables: ``skyledger.sources.folders.current_tables`` says where those are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import itemsets as fim
-from skyledger.plans import clustering, incremental, mining, quality, reports, star, text, warehouse
+from skyledger.plans import clustering, events, incremental, mining, quality, reports, star, stored, text, warehouse
 from skyledger.plans import upserts as quality_jobs
-from skyledger.session import run_folder
+from skyledger.session import checkpoint_root, run_folder
 from skyledger.sources import warehouse as wh_io
 from skyledger.sources import csv_files
+from skyledger.sources.folders import replacing
 from skyledger.sources.tables import read_region_codes, read_report_lines, read_sightings, table_path
 from skyledger.streaming import feed
 
@@ -56,55 +59,55 @@ def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.rejected_rows(read_sightings(spark, data_dir))
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild and write the star schema; one row per table with its row count."""
     return warehouse.load_warehouse(
-        spark, read_sightings(spark, data_dir), run_folder(spark, "warehouse")
+        spark, read_sightings(spark, data_dir), out_dir or run_folder(spark, "warehouse")
     )
 
 
-def open_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the star, register its tables for SQL and describe what they hold."""
-    out = run_folder(spark, "warehouse")
+    out = out_dir or run_folder(spark, "warehouse")
     warehouse.load_warehouse(spark, read_sightings(spark, data_dir), out)
     wh_io.open_warehouse(spark, out)
     return wh_io.describe_tables(spark)
 
 
-def star_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_key_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the star and list its key problems (none on a correct load)."""
-    out = run_folder(spark, "warehouse")
-    wh_io.write_warehouse(
-        {
-            n: df
-            for n, df in zip(
-                (warehouse.DIM_TIME, warehouse.DIM_LOCATION, warehouse.DIM_SHAPE),
-                (dim_time(spark, data_dir), dim_location(spark, data_dir), dim_shape(spark, data_dir)),
-            )
-        },
-        out,
-    )
-    dims = {n: wh_io.read_star_table(spark, out, n) for n in (warehouse.DIM_TIME, warehouse.DIM_LOCATION, warehouse.DIM_SHAPE)}
-    fact = star.build_fact(
-        read_sightings(spark, data_dir),
-        dims[warehouse.DIM_TIME],
-        dims[warehouse.DIM_LOCATION],
-        dims[warehouse.DIM_SHAPE],
-    )
-    wh_io.write_warehouse({warehouse.FACT: fact}, out)
+    out = out_dir or run_folder(spark, "warehouse")
+    warehouse.load_warehouse(spark, read_sightings(spark, data_dir), out)
     return warehouse.star_key_check(spark, out)
 
 
+def warehouse_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the star and run all reports on its stored tables alone; one row per figure."""
+    with replacing(spark, out_dir or run_folder(spark, "warehouse_reports")) as out:
+        warehouse.load_warehouse(spark, read_sightings(spark, data_dir), f"{out}/warehouse")
+        return stored.warehouse_reports(spark, f"{out}/warehouse", out)
+
+
 # ---------------------------------------------------------------- reports
 
 
-def state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Regional report of US sightings; also writes the map table."""
-    loaded = _loaded(spark, data_dir)
-    reports.region_map_data(loaded, read_region_codes(spark, data_dir)).write.parquet(
-        f"{run_folder(spark, 'state_report')}/region_map_data"
-    )
-    return reports.region_stats(loaded)
+    with replacing(spark, out_dir or run_folder(spark, "state_report")) as out:
+        reports.region_stats(_loaded(spark, data_dir)).write.parquet(f"{out}/region_stats")
+        stats = spark.read.parquet(f"{out}/region_stats")
+        reports.region_map(stats, read_region_codes(spark, data_dir)).write.parquet(f"{out}/region_map_data")
+    return stats.orderBy(F.desc("sightings_count"), "state")
+
+
+def sightings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings and durations by country, region and year, with subtotals."""
+    return reports.sightings_rollup(_loaded(spark, data_dir))
+
+
+def joint_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that several witnesses reported."""
+    return events.joint_sightings(read_sightings(spark, data_dir))
 
 
 def region_map_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,10 +130,11 @@ def month_daypart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.month_daypart_counts(_loaded(spark, data_dir))
 
 
-def time_of_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_of_day_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Twelve-month by four-daypart matrix; also writes the long table."""
-    long_path = f"{run_folder(spark, 'time_of_day_report')}/month_daypart_counts"
-    reports.month_daypart_counts(_loaded(spark, data_dir)).write.parquet(long_path)
+    with replacing(spark, out_dir or run_folder(spark, "time_of_day_report")) as out:
+        long_path = f"{out}/month_daypart_counts"
+        reports.month_daypart_counts(_loaded(spark, data_dir)).write.parquet(long_path)
     return reports.month_daypart_matrix(spark.read.parquet(long_path))
 
 
@@ -214,28 +218,36 @@ def staging_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.staging_dedup(read_sightings(spark, data_dir))
 
 
-def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current state of every report, written as a table keyed by report number.
 
     The feed is merged in arrival-year batches, each an upsert into the table
     written by the previous one, which is how a daily job would run it.
     """
-    out = run_folder(spark, "report_upsert")
+    out = out_dir or run_folder(spark, "report_upsert")
     return quality_jobs.upsert_in_batches(spark, read_sightings(spark, data_dir), out)
 
 
+def clean_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current row per report with unified spellings and corrected calendar fields,
+    written as a staging table."""
+    with replacing(spark, out_dir or run_folder(spark, "clean_feed")) as out:
+        quality.clean_feed(read_sightings(spark, data_dir), read_region_codes(spark, data_dir)).write.parquet(f"{out}/staging")
+        return spark.read.parquet(f"{out}/staging")
+
+
 def calendar_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose supplied calendar fields disagree with the sighting time."""
     return quality.calendar_consistency(read_sightings(spark, data_dir))
 
 
-def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows outside natural ranges; writes passing and quarantined rows."""
-    out = run_folder(spark, "range_check")
-    passed, quarantined = quality.split_by_range(read_sightings(spark, data_dir))
-    passed.write.parquet(f"{out}/passed")
-    quarantined.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("report_id", "received_at", "reasons")
+    with replacing(spark, out_dir or run_folder(spark, "range_check")) as out:
+        passed, quarantined = quality.split_by_range(read_sightings(spark, data_dir))
+        passed.write.parquet(f"{out}/passed")
+        quarantined.write.parquet(f"{out}/quarantine")
+        return spark.read.parquet(f"{out}/quarantine").select("report_id", "received_at", "reasons")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,8 +295,9 @@ def top_words_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape-by-word frequency matrix in long form."""
+    checkpoint_root(spark)
     texts = _texts(spark, data_dir)
-    counts, docs = text.word_counts(texts), text.documents(texts)
+    counts, docs = text.word_counts(texts).checkpoint(), text.documents(texts)
     return text.word_matrix(text.top_words(counts, docs), text.top_words_overall(counts), docs)
 
 
@@ -294,20 +307,25 @@ def word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.word_weights(text.word_counts(texts), text.documents(texts))
 
 
-def description_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def description_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole word-analysis job: writes top words, the matrix and the weights, and
     returns each shape's documents and top-word summary."""
-    out = run_folder(spark, "description_report")
-    texts = _texts(spark, data_dir)
-    text.word_counts(texts).write.parquet(f"{out}/word_counts")
-    text.documents(texts).write.parquet(f"{out}/documents")
-    counts = spark.read.parquet(f"{out}/word_counts")
-    docs = spark.read.parquet(f"{out}/documents")
-    text.top_words(counts, docs).write.parquet(f"{out}/top_words")
-    top = spark.read.parquet(f"{out}/top_words")
-    text.word_matrix(top, text.top_words_overall(counts), docs).write.parquet(f"{out}/word_matrix")
-    text.word_weights(counts, docs).write.parquet(f"{out}/word_weights")
-    return text.top_words_summary(top, docs)
+    with replacing(spark, out_dir or run_folder(spark, "description_report")) as out:
+        texts = _texts(spark, data_dir)
+        text.word_counts(texts).write.parquet(f"{out}/word_counts")
+        text.documents(texts).write.parquet(f"{out}/documents")
+        counts = spark.read.parquet(f"{out}/word_counts")
+        docs = spark.read.parquet(f"{out}/documents")
+        text.top_words(counts, docs).write.parquet(f"{out}/top_words")
+        top = spark.read.parquet(f"{out}/top_words")
+        text.word_matrix(top, text.top_words_overall(counts), docs).write.parquet(f"{out}/word_matrix")
+        text.word_weights(counts, docs).write.parquet(f"{out}/word_weights")
+        return text.top_words_summary(top, docs)
+
+
+def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that set each shape's descriptions apart."""
+    return text.distinctive_words(_texts(spark, data_dir))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,48 +447,48 @@ def map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.map_layers(run.profile(), clustering.map_sample(run.rows))
 
 
-def mining_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mining_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole mining job.  Writes the elbow table, the k = 5 profile and centres, the
     map layers, the top itemsets and the twenty highest-lift rules; returns the
     fifteen highest-lift rules."""
-    out = run_folder(spark, "mining_report")
-    rows = _mining(spark, data_dir)
-    run = clustering.ClusteringRun(rows)
-    run.elbow().write.parquet(f"{out}/kmeans_elbow")
-    run.profile().write.parquet(f"{out}/cluster_profile")
-    run.centers().write.parquet(f"{out}/cluster_centers")
-    clustering.map_layers(run.profile(), clustering.map_sample(rows)).write.parquet(f"{out}/map_layers")
-    b = mining.baskets(mining.binned_features(rows))
-    found = fim.frequent_itemsets(b)
-    found.write.parquet(f"{out}/frequent_itemsets")
-    found = spark.read.parquet(f"{out}/frequent_itemsets")
-    mining.top_itemsets(found).write.parquet(f"{out}/top_itemsets")
-    fim.association_rules(found).write.parquet(f"{out}/association_rules")
-    rules = spark.read.parquet(f"{out}/association_rules")
-    mining.top_rules(rules, 20).write.parquet(f"{out}/top_rules_chart")
-    return mining.top_rules(rules, 15)
+    with replacing(spark, out_dir or run_folder(spark, "mining_report")) as out:
+        rows = _mining(spark, data_dir)
+        run = clustering.ClusteringRun(rows)
+        run.elbow().write.parquet(f"{out}/kmeans_elbow")
+        run.profile().write.parquet(f"{out}/cluster_profile")
+        run.centers().write.parquet(f"{out}/cluster_centers")
+        clustering.map_layers(run.profile(), clustering.map_sample(rows)).write.parquet(f"{out}/map_layers")
+        b = mining.baskets(mining.binned_features(rows))
+        found = fim.frequent_itemsets(b)
+        found.write.parquet(f"{out}/frequent_itemsets")
+        found = spark.read.parquet(f"{out}/frequent_itemsets")
+        mining.top_itemsets(found).write.parquet(f"{out}/top_itemsets")
+        fim.association_rules(found).write.parquet(f"{out}/association_rules")
+        rules = spark.read.parquet(f"{out}/association_rules")
+        mining.top_rules(rules, 20).write.parquet(f"{out}/top_rules_chart")
+        return mining.top_rules(rules, 15)
 
 
 # ---------------------------------------------------------------- delivered files
 
 
-def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All-or-nothing load of the delivered report files into the staging schema;
     raises ``MalformedRecordError`` and writes nothing if any record is malformed."""
-    return csv_files.ingest_strict(read_report_lines(spark, data_dir), run_folder(spark, "csv_ingest"))
+    with replacing(spark, out_dir or run_folder(spark, "csv_ingest")) as out:
+        return csv_files.ingest_strict(read_report_lines(spark, data_dir), out)
 
 
-def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ingest_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load well-formed records and quarantine malformed ones."""
-    return csv_files.ingest_with_quarantine(
-        read_report_lines(spark, data_dir), run_folder(spark, "csv_ingest_quarantine")
-    )
+    with replacing(spark, out_dir or run_folder(spark, "csv_ingest_quarantine")) as out:
+        return csv_files.ingest_with_quarantine(read_report_lines(spark, data_dir), out)
 
 
-def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_incremental_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed into the star in arrival-year batches with stable keys."""
     return incremental.load_by_arrival_year(
-        spark, read_sightings(spark, data_dir), run_folder(spark, "warehouse_incremental")
+        spark, read_sightings(spark, data_dir), out_dir or run_folder(spark, "warehouse_incremental")
     )
 
 
@@ -481,46 +499,46 @@ def _feed(data_dir: str) -> str:
     return table_path(data_dir, "sightings")
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed into the staging table exactly once."""
-    return feed.ingest(spark, _feed(data_dir), run_folder(spark, "stream_ingest"))
+    return feed.ingest(spark, _feed(data_dir), out_dir or run_folder(spark, "stream_ingest"))
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed without repeated deliveries."""
-    return feed.dedup(spark, _feed(data_dir), run_folder(spark, "stream_dedup"))
+    return feed.dedup(spark, _feed(data_dir), out_dir or run_folder(spark, "stream_dedup"))
 
 
-def stream_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current state of every report, maintained from the stream."""
-    return feed.report_upsert(spark, _feed(data_dir), run_folder(spark, "stream_report_upsert"))
+    return feed.report_upsert(spark, _feed(data_dir), out_dir or run_folder(spark, "stream_report_upsert"))
 
 
-def stream_month_daypart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_month_daypart_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running month by part-of-day counts."""
-    return feed.month_daypart_counts(spark, _feed(data_dir), run_folder(spark, "stream_month_daypart_counts"))
+    return feed.month_daypart_counts(spark, _feed(data_dir), out_dir or run_folder(spark, "stream_month_daypart_counts"))
 
 
-def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running per-region counts and mean durations of US sightings."""
-    return feed.state_counts(spark, _feed(data_dir), run_folder(spark, "stream_state_counts"))
+    return feed.state_counts(spark, _feed(data_dir), out_dir or run_folder(spark, "stream_state_counts"))
 
 
-def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running word counts per shape."""
-    return feed.word_counts(spark, _feed(data_dir), run_folder(spark, "stream_word_counts"))
+    return feed.word_counts(spark, _feed(data_dir), out_dir or run_folder(spark, "stream_word_counts"))
 
 
-def stream_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliveries and late deliveries per arrival day."""
-    return feed.arrival_lag(spark, _feed(data_dir), run_folder(spark, "stream_arrival_lag"))
+    return feed.arrival_lag(spark, _feed(data_dir), out_dir or run_folder(spark, "stream_arrival_lag"))
 
 
-def stream_daily_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_counts_watermark(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily sighting counts closed after a lateness allowance."""
-    return feed.daily_counts_watermark(spark, _feed(data_dir), run_folder(spark, "stream_daily_counts"))
+    return feed.daily_counts_watermark(spark, _feed(data_dir), out_dir or run_folder(spark, "stream_daily_counts"))
 
 
-def stream_warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warehouse_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Star schema fed continuously from the stream; table row counts."""
-    return feed.warehouse_append(spark, _feed(data_dir), run_folder(spark, "stream_warehouse_append"))
+    return feed.warehouse_append(spark, _feed(data_dir), out_dir or run_folder(spark, "stream_warehouse_append"))

@@ -1,13 +1,11 @@
 """Exact frequent itemsets and association rules over baskets of items.
 
-Baskets here hold a handful of items (one per encoded attribute), so every
-non-empty subset of a basket is enumerated with a bit mask and counted with a
-plain aggregation; partial aggregation folds the subsets of each input
-partition before the shuffle, so the shuffle carries one row per distinct
-itemset and partition.  Thresholds are compared in exact integer arithmetic.
-Optional ``by`` columns mine each group (for example each country) separately
-in the same pass.  For baskets too wide to enumerate, MLlib's FP-growth gives
-the same itemsets.
+Baskets here hold a handful of items (one per encoded attribute), so many are equal.
+Equal baskets are counted first; then every non-empty subset of a distinct basket is
+enumerated with a bit mask and takes its count.  Thresholds are compared in exact
+integer arithmetic.  Optional ``by`` columns mine each group (for example each country)
+separately in the same pass.  If some baskets are too wide to enumerate, MLlib's
+FP-growth finds the same itemsets.
 """
 
 from __future__ import annotations
@@ -29,7 +27,7 @@ def _fraction(x: float) -> Fraction:
     return Fraction(str(x))
 
 
-def _at_least(count: Column, total: Column, threshold: float) -> Column:
+def at_least(count: Column, total: Column, threshold: float) -> Column:
     """count / total >= threshold, exactly: count * den >= num * total."""
     t = _fraction(threshold)
     return count * F.lit(t.denominator) >= total * F.lit(t.numerator)
@@ -49,33 +47,30 @@ def frequent_itemsets(
     min_support: float = 0.03,
     items: str = "items",
     by: Sequence[str] = (),
+    enumerated: int = MAX_ENUMERATED_ITEMS,
 ) -> DataFrame:
     """Every non-empty itemset held by at least ``min_support`` of the baskets (of its
     group), with ``count``, the group's basket count ``n``, ``support`` and ``length``.
 
-    Item arrays must not repeat an item; they are sorted here.  Baskets with no
-    items still count in ``n``.
+    Items that a basket repeats count once.  Baskets with no items still count in ``n``.
+    Baskets of up to ``enumerated`` items are enumerated.
     """
     by = list(by)
+    checkpoint_root(baskets.sparkSession)
     sorted_items = F.array_sort(F.array_distinct(F.col(items)))
-    b = baskets.select(*by, sorted_items.alias("_items"))
-    size = F.size("_items")
-    widest = b.agg(F.max(size)).first()[0] or 0
-    if widest > MAX_ENUMERATED_ITEMS:
-        raise ValueError(
-            f"baskets of {widest} items are too wide to enumerate; use frequent_itemsets_fpgrowth"
-        )
-    exploded = b.where(size > 0).select(
-        *by, F.explode(subsets_expr("_items", "1", "shiftleft(1, size(_items)) - 1")).alias("itemsets")
-    )
-    counts = exploded.groupBy(*by, "itemsets").agg(F.count(F.lit(1)).alias("count"))
-    totals = b.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    b = baskets.groupBy(*by, sorted_items.alias("_items")).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    totals = b.groupBy(*by).agg(F.sum("_n").alias("n"))
+    if (b.agg(F.max(F.size("_items"))).first()[0] or 0) > enumerated:
+        counts = _fpgrowth_counts(baskets.select(*by, sorted_items.alias("_items")), totals, min_support, by)
+    else:
+        subsets = subsets_expr("_items", "1", "shiftleft(1, size(_items)) - 1")
+        exploded = b.where(F.size("_items") > 0).select(*by, "_n", F.explode(subsets).alias("itemsets"))
+        counts = exploded.groupBy(*by, "itemsets").agg(F.sum("_n").alias("count"))
     if by:
         counts = join_checked(counts, totals, by)
     else:
-        n = totals.first()
-        counts = counts.withColumn("n", F.lit(n[0] if n else 0).cast("long"))
-    return counts.where(_at_least(F.col("count"), F.col("n"), min_support)).select(
+        counts = counts.withColumn("n", F.lit(totals.first()[0] or 0).cast("long"))
+    return counts.where(at_least(F.col("count"), F.col("n"), min_support)).select(
         *by,
         "itemsets",
         "count",
@@ -85,29 +80,19 @@ def frequent_itemsets(
     )
 
 
-def frequent_itemsets_fpgrowth(
-    baskets: DataFrame, min_support: float = 0.03, items: str = "items"
-) -> DataFrame:
-    """The same result as ``frequent_itemsets`` (without groups) from MLlib's parallel
-    FP-growth, for wide baskets.  FP-growth runs just below the threshold, because
-    it rounds the minimum count, and the exact threshold is applied afterwards."""
+def _fpgrowth_counts(b: DataFrame, totals: DataFrame, min_support: float, by: Sequence[str]) -> DataFrame:
+    """Itemsets with their counts from MLlib's parallel FP-growth, among them all frequent
+    ones.  Items carry their group's values, so no itemset spans two groups, and the
+    least count is that of the smallest group.  It is set a little lower, because
+    FP-growth rounds it; the caller applies the exact threshold."""
     from pyspark.ml.fpm import FPGrowth
 
-    b = baskets.select(F.array_distinct(F.col(items)).alias("_items"))
-    n = b.count()
-    model = FPGrowth(itemsCol="_items", minSupport=max(min_support - 1e-9, 0.0)).fit(b)
-    return (
-        model.freqItemsets.select(F.array_sort("items").alias("itemsets"), F.col("freq").alias("count"))
-        .withColumn("n", F.lit(n).cast("long"))
-        .where(_at_least(F.col("count"), F.col("n"), min_support))
-        .select(
-            "itemsets",
-            "count",
-            "n",
-            (F.col("count") / F.col("n")).alias("support"),
-            F.size("itemsets").cast("int").alias("length"),
-        )
-    )
+    sizes = totals.agg(F.min("n"), F.sum("n")).first()
+    tagged = b.select(F.transform("_items", lambda x: F.struct(*by, x.alias("_item"))).alias("_items"))
+    least = max(min_support * sizes[0] / sizes[1] - 1e-9, 0.0)
+    found = FPGrowth(itemsCol="_items", minSupport=least).fit(tagged).freqItemsets
+    group = [F.col("items")[0][c].alias(c) for c in by]
+    return found.select(*group, F.array_sort("items._item").alias("itemsets"), F.col("freq").alias("count"))
 
 
 def association_rules(
@@ -149,7 +134,7 @@ def association_rules(
         lookup.withColumnRenamed("itemsets", "antecedents").withColumnRenamed("count", "_fa"),
         [*by, "antecedents"],
     )
-    rules = with_a.where(_at_least(F.col("_f"), F.col("_fa"), min_confidence))
+    rules = with_a.where(at_least(F.col("_f"), F.col("_fa"), min_confidence))
     with_c = join_checked(
         rules,
         lookup.withColumnRenamed("itemsets", "consequents").withColumnRenamed("count", "_fc"),

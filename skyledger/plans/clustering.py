@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numeric import to_minutes
 from skyledger.operators import kmeans as km
-from skyledger.operators.ranking import with_share
+from skyledger.operators.ranking import first_rows, with_share
 from skyledger.plans.mining import FEATURES, SCALED, feature_stats, with_scaled
-from skyledger.schema import SECONDS
+from skyledger.schema import SECONDS, row_ids
 
 
 def fit_specs(ks: Sequence[int], n_init: int, seed: int) -> list[tuple[int, int]]:
@@ -55,7 +55,7 @@ def assign(scaled: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
 
 
 def cluster_assignment(scaled: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    return assign(scaled, centres).select("report_id", "received_at", "cluster")
+    return assign(scaled, centres).select(*row_ids(scaled), "cluster")
 
 
 def cluster_profile(clustered: DataFrame) -> DataFrame:
@@ -105,14 +105,13 @@ def map_center(rows: DataFrame) -> DataFrame:
 def map_sample(rows: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows drawn without replacement, every row equally likely,
     repeatable for a seed: rows are ordered by a seeded 64-bit hash of the delivery
-    and the first ``n`` kept.  Each task keeps only its own first ``n``."""
-    key = F.xxhash64(F.lit(seed), "report_id", "received_at")
+    and the first ``n`` kept."""
+    ids = row_ids(rows)
+    drawn = rows.withColumn("_drawn", F.xxhash64(F.lit(seed), *ids))
     return (
-        rows.orderBy(key, "report_id", "received_at")
-        .limit(n)
+        first_rows(drawn, "_drawn", ids, n)
         .select(
-            "report_id",
-            "received_at",
+            *ids,
             "latitude",
             "longitude",
             "ufo_shape",
@@ -178,7 +177,7 @@ class ClusteringRun:
         return assign(self.clustered_input, self.centres())
 
     def assignment(self) -> DataFrame:
-        return self.clustered().select("report_id", "received_at", "cluster")
+        return cluster_assignment(self.clustered_input, self.centres())
 
     def profile(self) -> DataFrame:
         return cluster_profile(self.clustered())

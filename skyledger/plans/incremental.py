@@ -1,21 +1,22 @@
 """Loading the star schema batch by batch with stable keys.
 
-Every table is partitioned by ``batch``, and a batch becomes visible only when its
-commit marker is written after all of its data.  The marker records the batch's
-row counts and the running largest keys, so later batches number their new
+Every table is partitioned by ``load`` and ``batch``, and a load becomes visible only
+when its commit marker is written after all of its data.  The marker records the row
+counts of its batches and the running largest keys, so later batches number their new
 dimension tuples above them without scanning the tables.  Readers see committed
-batches only.
+loads only.
 
 ``load_batches`` loads every uncommitted batch of a DataFrame in one pass, with
 exactly the result of loading them one after another: a dimension tuple belongs
-to the first batch it appears in, and keys are numbered batch after batch.  A
-stopped run leaves some batches uncommitted; running again rewrites exactly
-those partitions and commits them, so no batch is loaded twice or lost.
+to the first batch it appears in, and keys are numbered batch after batch.  What a
+stopped run wrote is never read; running again loads its batches anew, so no batch
+is loaded twice or lost.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,6 @@ from skyledger.functions.calendar import is_weekend
 from skyledger.operators.joins import DEFAULT_BROADCAST_ROWS
 from skyledger.operators.keys import assign_keys
 from skyledger.plans.star import all_present
-from skyledger.plans.upserts import list_children, read_marker, write_marker
 from skyledger.schema import (
     DIM_LOCATION,
     DIM_SHAPE,
@@ -42,6 +42,7 @@ from skyledger.schema import (
     STAR_TABLES,
     TIME_COLUMNS,
 )
+from skyledger.sources.folders import list_children, read_marker, write_marker
 
 # Dimension name -> (key column, natural key columns).
 DIMENSIONS = {
@@ -57,6 +58,7 @@ COUNT_FIELDS = {
     "new_fact_rows": FACT,
     "rejected_rows": REJECTS,
 }
+LOAD = "load"
 BATCH = "batch"
 
 
@@ -69,7 +71,7 @@ def _long(*names: str) -> list[T.StructField]:
     return [T.StructField(n, T.LongType()) for n in names]
 
 
-# Stored schema of every table, partition column last.  Reads name it, so a table
+# Stored schema of every table but for ``load``, partition column last.  Reads name it, so a table
 # whose batches all came out empty (no partition folder yet) reads as empty.
 TABLE_SCHEMAS = {
     DIM_TIME: T.StructType(
@@ -94,57 +96,56 @@ class IncrementalWarehouse:
 
     # -- commit log ---------------------------------------------------------
 
-    def committed(self) -> list[int]:
-        names = list_children(self.spark, f"{self.dir}/_commits")
-        return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json"))
+    def _markers(self) -> list[str]:
+        """Commit markers, oldest first, each named after its last batch and its load."""
+        names = [n for n in list_children(self.spark, f"{self.dir}/_commits") if n.endswith(".json")]
+        return sorted(names, key=lambda n: int(n.split(".")[0]))
 
-    def commit_info(self, batch: int) -> dict:
-        return json.loads(read_marker(self.spark, f"{self.dir}/_commits/{batch}.json"))
+    def _commit(self, marker: str) -> dict:
+        return json.loads(read_marker(self.spark, f"{self.dir}/_commits/{marker}"))
 
-    def _totals(self, done: list[int]) -> dict:
-        if not done:
+    def _totals(self) -> dict:
+        last = self._markers()[-1:]
+        if not last:
             return {"time_id": 0, "location_id": 0, "ufo_id": 0, "sighting_id": 0, "rows": {}}
-        return self.commit_info(done[-1])["totals"]
+        return self._commit(last[0])["totals"]
 
     # -- tables -------------------------------------------------------------
 
-    def _read_batches(self, name: str, batches: list[int]) -> DataFrame:
-        """Rows of the given batches: one scan of the table folder, pruned to the
-        batch partitions, so the listing cost does not grow with the batch count."""
-        return self._scan(name).where(F.col(BATCH).isin(batches)).drop(BATCH)
-
     def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.dir}/{name}")
+        schema = T.StructType([*TABLE_SCHEMAS[name].fields, T.StructField(LOAD, T.StringType())])
+        return self.spark.read.schema(schema).parquet(f"{self.dir}/{name}")
+
+    def _read(self, name: str, loading: str = "") -> DataFrame:
+        """Rows of the committed loads and of the one under way.  Few loads stop half-way,
+        so these are named in the filter, not the others."""
+        seen = {n.split(".")[1] for n in self._markers()} | {loading}
+        loads = [n.split("=", 1)[1] for n in list_children(self.spark, f"{self.dir}/{name}") if n.startswith(f"{LOAD}=")]
+        return self._scan(name).where(~F.col(LOAD).isin([n for n in loads if n not in seen])).drop(LOAD, BATCH)
 
     def read(self, name: str) -> DataFrame:
         """A table as of the last committed batch."""
-        done = self.committed()
-        if not done:
+        if not self._markers():
             raise FileNotFoundError(f"no committed batch in {self.dir}")
-        return self._read_batches(name, done)
+        return self._read(name)
 
     def table_counts(self) -> DataFrame:
-        totals = self._totals(self.committed())["rows"]
+        totals = self._totals()["rows"]
         return self.spark.createDataFrame(
             [(n, int(totals.get(n, 0))) for n in STAR_TABLES], "table_name string, row_count bigint"
         )
 
     def batch_report(self) -> DataFrame:
-        rows = [(b, *[int(self.commit_info(b)["counts"][c]) for c in COUNT_FIELDS]) for b in self.committed()]
+        batches = [b for m in self._markers() for b in self._commit(m)["batches"]]
+        rows = [(b[BATCH], *[int(b[c]) for c in COUNT_FIELDS]) for b in batches]
         return self.spark.createDataFrame(
             rows, "batch_year int, " + ", ".join(f"{c} bigint" for c in COUNT_FIELDS)
         )
 
     # -- loading ------------------------------------------------------------
 
-    def _write(self, df: DataFrame, name: str) -> None:
-        # Only the partitions of the batches being loaded are replaced.
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(f"{self.dir}/{name}")
-        )
+    def _write(self, df: DataFrame, name: str, load: str) -> None:
+        df.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(LOAD, BATCH).parquet(f"{self.dir}/{name}")
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> bool:
         """Load one batch of staging rows; False if it was committed before."""
@@ -153,15 +154,15 @@ class IncrementalWarehouse:
     def load_batches(self, staged: DataFrame, batch_col: str = BATCH) -> list[int]:
         """Load every uncommitted batch of ``staged`` (staging columns plus an
         integer ``batch_col``) in ascending batch order; returns the batches loaded."""
-        done = self.committed()
-        last = done[-1] if done else None
+        done = self._markers()
         staged = staged.select(*STAGING_COLUMNS, F.col(batch_col).cast("long").alias(BATCH))
-        if last is not None:
-            staged = staged.where(F.col(BATCH) > last)
+        if done:
+            staged = staged.where(F.col(BATCH) > int(done[-1].split(".")[0]))
         pending = sorted(int(r[0]) for r in staged.select(BATCH).distinct().collect())
         if not pending:
             return []
-        totals = self._totals(done)
+        load = uuid.uuid4().hex
+        totals = self._totals()
         rows_total = dict(totals["rows"])
         counts: dict[str, dict[int, int]] = {}
         dims: dict[str, DataFrame] = {}
@@ -170,7 +171,7 @@ class IncrementalWarehouse:
             firsts = staged.groupBy(*cols).agg(F.min(BATCH).alias(BATCH))
             if done:
                 # ... unless a committed batch already has it (nulls equal nulls).
-                known = self._read_batches(name, done).select(*cols)
+                known = self._read(name).select(*cols)
                 if int(rows_total.get(name, 0)) <= self.broadcast_rows:
                     known = F.broadcast(known)
                 cond = reduce(lambda a, b: a & b, [firsts[c].eqNullSafe(known[c]) for c in cols])
@@ -178,9 +179,9 @@ class IncrementalWarehouse:
             new = assign_keys(firsts, key, list(cols), start=int(totals[key]) + 1, group_by=BATCH, copies=False)
             if name == DIM_TIME:
                 new = new.withColumn("is_weekend", is_weekend("date_time"))
-            self._write(new, name)
-            dims[name] = self._read_batches(name, [*done, *pending])
-            counts[name] = self._batch_counts(name, pending)
+            self._write(new, name, load)
+            dims[name] = self._read(name, load)
+            counts[name] = self._batch_counts(name, load)
         loaded = staged.where(all_present(DIMENSION_COLUMNS))
         facts = assign_keys(
             loaded, "sighting_id", ["report_id", "received_at"], start=int(totals["sighting_id"]) + 1, group_by=BATCH
@@ -189,29 +190,24 @@ class IncrementalWarehouse:
             size = int(rows_total.get(name, 0)) + sum(counts[name].values())
             d = dims[name].select(key, *cols)
             facts = facts.join(F.broadcast(d) if size <= self.broadcast_rows else d, list(cols))
-        self._write(facts.select("sighting_id", "time_id", "location_id", "ufo_id", *MEASURE_COLUMNS, BATCH), FACT)
-        self._write(staged.where(~all_present(DIMENSION_COLUMNS)), REJECTS)
-        counts[FACT] = self._batch_counts(FACT, pending)
-        counts[REJECTS] = self._batch_counts(REJECTS, pending)
-
-        # Commit the batches in order, each marker carrying the running totals.
-        running = {k: int(totals[k]) for k in ("time_id", "location_id", "ufo_id", "sighting_id")}
-        for b in pending:
-            per_table = {t: counts[t].get(b, 0) for t in STAR_TABLES}
-            for name, (key, _cols) in DIMENSIONS.items():
-                running[key] += per_table[name]
-            running["sighting_id"] += per_table[FACT]
-            for t in STAR_TABLES:
-                rows_total[t] = int(rows_total.get(t, 0)) + per_table[t]
-            info = {
-                "counts": {field: per_table[t] for field, t in COUNT_FIELDS.items()},
-                "totals": {**running, "rows": dict(rows_total)},
-            }
-            write_marker(self.spark, f"{self.dir}/_commits/{b}.json", json.dumps(info))
+        self._write(facts.select("sighting_id", "time_id", "location_id", "ufo_id", *MEASURE_COLUMNS, BATCH), FACT, load)
+        self._write(staged.where(~all_present(DIMENSION_COLUMNS)), REJECTS, load)
+        counts[FACT] = self._batch_counts(FACT, load)
+        counts[REJECTS] = self._batch_counts(REJECTS, load)
+
+        # One marker commits all batches of the load.
+        for t in STAR_TABLES:
+            rows_total[t] = int(rows_total.get(t, 0)) + sum(counts[t].values())
+        keys = {key: rows_total[name] for name, (key, _cols) in DIMENSIONS.items()}
+        info = {
+            "batches": [{BATCH: b, **{f: counts[t].get(b, 0) for f, t in COUNT_FIELDS.items()}} for b in pending],
+            "totals": {**keys, "sighting_id": rows_total[FACT], "rows": rows_total},
+        }
+        write_marker(self.spark, f"{self.dir}/_commits/{pending[-1]}.{load}.json", json.dumps(info))
         return pending
 
-    def _batch_counts(self, name: str, batches: list[int]) -> dict[int, int]:
-        df = self._scan(name).where(F.col(BATCH).isin(batches))
+    def _batch_counts(self, name: str, load: str) -> dict[int, int]:
+        df = self._scan(name).where(F.col(LOAD) == load)
         return {int(r[0]): int(r[1]) for r in df.groupBy(BATCH).count().collect()}
 
 

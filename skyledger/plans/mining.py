@@ -17,10 +17,10 @@ from skyledger.functions.numeric import log_duration
 from skyledger.operators import itemsets as fim
 from skyledger.operators.ranking import with_share
 from skyledger.plans.star import LOADED_ROWS_SQL
-from skyledger.schema import SECONDS
+from skyledger.schema import SECONDS, row_ids
 
 MINING_COLUMNS = [
-    "report_id", "received_at", "latitude", "longitude", SECONDS,
+    "latitude", "longitude", SECONDS,
     "ufo_shape", "hour", "season", "is_weekend", "country", "region",
 ]
 FEATURES = ["latitude", "longitude", "log_duration"]
@@ -35,15 +35,14 @@ def mining_rows(loaded: DataFrame, below: int = 86400, excluded_shape: str = "un
             (F.col(SECONDS) > 0) & (F.col(SECONDS) < below) & (F.col("ufo_shape") != F.lit(excluded_shape))
         )
         .withColumn("is_weekend", is_weekend("date_time"))
-        .select(*MINING_COLUMNS)
+        .select(*row_ids(loaded), *MINING_COLUMNS)
     )
 
 
 def binned_features(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Duration and hour bins of each mining row (plus the ``keep`` columns)."""
     return rows.select(
-        "report_id",
-        "received_at",
+        *row_ids(rows),
         *keep,
         "ufo_shape",
         "season",
@@ -79,7 +78,7 @@ def with_scaled(rows: DataFrame, stats: dict[str, tuple[float, float]] | None =
 
 def scaled_features(rows: DataFrame, stats: dict[str, tuple[float, float]] | None = None) -> DataFrame:
     """The clustering feature space: each mining row's three z-scores."""
-    return with_scaled(rows, stats).select("report_id", "received_at", *SCALED)
+    return with_scaled(rows, stats).select(*row_ids(rows), *SCALED)
 
 
 def baskets(binned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -97,7 +96,7 @@ def baskets(binned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         item("hour_category_", "hour_category"),
     )
     return binned.select(
-        "report_id", "received_at", *keep, F.array_sort(F.array_compact(items)).alias("items")
+        *row_ids(binned), *keep, F.array_sort(F.array_compact(items)).alias("items")
     )
 
 

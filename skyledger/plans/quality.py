@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import expected_season
-from skyledger.functions.text import WHITE_SPACE_CLASS
+from skyledger.functions.text import strip_white_space
+from skyledger.operators.joins import join_checked
 from skyledger.schema import STAGING_COLUMNS
 
 
@@ -41,8 +42,7 @@ def region_code_check(staging: DataFrame, region_codes: DataFrame) -> DataFrame:
         .groupBy("country_code", "region")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    lookup = region_codes.select("country_code", "region")
-    return pairs.join(F.broadcast(lookup), ["country_code", "region"], "left_anti")
+    return join_checked(pairs, region_codes.select("country_code", "region"), ["country_code", "region"], "left_anti")
 
 
 def shape_name_variants(staging: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def shape_name_variants(staging: DataFrame) -> DataFrame:
     shared ``shape_name``, each spelling, and its rows.  Shapes with one spelling are
     left out.  Spellings are counted before they are compared, so a common shape is one
     row per task in the shuffle."""
-    name = F.lower(F.regexp_replace("ufo_shape", rf"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+\z", ""))
+    name = F.lower(strip_white_space("ufo_shape"))
     spellings = staging.where("ufo_shape IS NOT NULL").groupBy("ufo_shape").agg(F.count("*").alias("occurrences"))
     spellings = spellings.select(name.alias("shape_name"), "ufo_shape", "occurrences")
     shared = spellings.groupBy("shape_name").agg(F.count("*").alias("n")).where("n > 1").drop("n")
@@ -81,9 +81,10 @@ def region_name_variants(staging: DataFrame) -> DataFrame:
 
 
 def repeated_deliveries(staging: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (nulls equal): delivery and copies."""
+    """Deliveries that arrived more than once, and their copies.  Rows with the same report
+    number and arrival time are copies, so the other columns aren't read."""
     return (
-        staging.groupBy(*STAGING_COLUMNS)
+        staging.groupBy("report_id", "received_at")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("report_id", "received_at", "copies")
@@ -109,10 +110,26 @@ def latest_per_report(staging: DataFrame, key: str = "report_id") -> DataFrame:
     )
 
 
-def upsert_reports(current: DataFrame, batch: DataFrame, key: str = "report_id") -> DataFrame:
-    """Merge an arrival batch into a current-state table: for each report, the later of
-    the stored and the arriving delivery.  Re-applying a batch changes nothing."""
-    return latest_per_report(current.unionByName(batch), key)
+def clean_feed(staging: DataFrame, region_codes: DataFrame) -> DataFrame:
+    """The latest delivery of each report, with one spelling per shape and region and the
+    calendar fields of its sighting time.
+
+    Shapes are stripped and lower-cased.  A region becomes the lookup's spelling that equals
+    it but for case and outer white space, whatever the country; others are only stripped.
+    Calendar fields stay as supplied where there is no sighting time."""
+    def name(c: str) -> F.Column:
+        return F.lower(strip_white_space(c))
+
+    spellings = region_codes.groupBy(name("region").alias("_name")).agg(F.min("region").alias("_region"))
+    latest = latest_per_report(staging)
+    at = F.col("date_time")
+    calendar = {"year": F.year(at), "month": F.month(at), "hour": F.hour(at), "season": expected_season(at)}
+    return (
+        join_checked(latest.withColumn("_name", name("region")), spellings, "_name", "left")
+        .withColumns({c: F.when(at.isNotNull(), value).otherwise(F.col(c)) for c, value in calendar.items()})
+        .withColumns({"ufo_shape": name("ufo_shape"), "region": F.coalesce("_region", strip_white_space("region"))})
+        .select(*staging.columns)
+    )
 
 
 def calendar_consistency(staging: DataFrame) -> DataFrame:

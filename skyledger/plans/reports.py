@@ -51,17 +51,23 @@ def region_stats(loaded: DataFrame, country_code: str = "USA") -> DataFrame:
     return stats.orderBy(F.desc("sightings_count"), F.asc("state"))
 
 
-def region_map_data(
-    loaded: DataFrame, region_codes: DataFrame, country_code: str = "USA"
+def region_map_data(loaded: DataFrame, region_codes: DataFrame, country_code: str = "USA") -> DataFrame:
+    """The regional report for a map (``region_map``), from loaded rows."""
+    return region_map(region_stats(loaded, country_code), region_codes, country_code)
+
+
+def region_map(
+    stats: DataFrame, region_codes: DataFrame, country_code: str = "USA"
 ) -> DataFrame:
-    """The regional report for a map: title-cased names and the lookup's code for the
-    region whose lower-cased name matches; variants of one name stay separate rows."""
+    """The regional report (``region_stats``) for a map: title-cased names and the lookup's
+    code for the region whose lower-cased name matches; variants of one name stay separate
+    rows."""
     codes = (
         region_codes.where(F.col("country_code") == F.lit(country_code))
         .groupBy(F.lower("region").alias("_key"))
         .agg(F.min("region_code").alias("state_code"))
     )
-    stats = region_stats(loaded, country_code).withColumn("_key", F.lower("state"))
+    stats = stats.withColumn("_key", F.lower("state"))
     return (
         join_checked(stats, codes, "_key", "left")
         .select(
@@ -122,6 +128,28 @@ def duration_by_shape(loaded: DataFrame, more_than: int = 30, k: int = 10) -> Da
     )
 
 
+def sightings_rollup(loaded: DataFrame) -> DataFrame:
+    """Loaded sightings with mean and exact median duration (0.0 without any) by country,
+    region and year, with subtotals: a column that a level doesn't use is null.
+
+    Rows are counted per duration first; the levels are formed from these counts, so that
+    only they are multiplied by the number of levels."""
+    keys = ["country_code", "region", "year"]
+    counts = loaded.groupBy(*keys, SECONDS).agg(F.count(F.lit(1)).alias("n"))
+    levels = [places + years for places in ([], keys[:1], keys[:2]) for years in ([], keys[2:])]
+    timed = F.when(F.col(SECONDS).isNotNull(), F.col("n"))
+    return (
+        counts.groupingSets(levels, *keys)
+        .agg(
+            F.sum("n").alias("sightings_count"),
+            (F.sum(F.col(SECONDS).cast("double") * F.col("n")) / F.sum(timed)).alias("avg_encounter_seconds"),
+            F.percentile(SECONDS, 0.5, F.col("n")).alias("median_encounter_seconds"),
+        )
+        .select(*keys, "sightings_count", "avg_encounter_seconds", "median_encounter_seconds")
+        .na.fill(0.0, ["avg_encounter_seconds", "median_encounter_seconds"])
+    )
+
+
 def month_daypart_counts(loaded: DataFrame) -> DataFrame:
     """Loaded sightings by supplied month number and part of the day, for the
     combinations that occur; months outside 1..12 show a null name."""
@@ -384,3 +412,9 @@ c AS (SELECT season, {_TIME_OF_DAY} AS time_of_day, ufo_shape, count(*) AS sight
       FROM loaded GROUP BY ALL)
 SELECT season, time_of_day, ufo_shape, sightings_count,
        sightings_count / sum(sightings_count) OVER (PARTITION BY season, time_of_day) AS share FROM c"""
+
+SIGHTINGS_ROLLUP_SQL = f"""SELECT country_code, region, year, count(*) AS sightings_count,
+  coalesce(avg(length_of_encounter_seconds), 0) AS avg_encounter_seconds,
+  coalesce(median(length_of_encounter_seconds), 0) AS median_encounter_seconds
+FROM ({LOADED_ROWS_SQL})
+GROUP BY GROUPING SETS ((), (year), (country_code), (country_code, year), (country_code, region), (country_code, region, year))"""

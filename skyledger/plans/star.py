@@ -23,6 +23,7 @@ from skyledger.schema import (
     MEASURE_COLUMNS,
     SHAPE_COLUMNS,
     TIME_COLUMNS,
+    row_ids,
 )
 
 
@@ -79,7 +80,7 @@ def build_fact(
     Each dimension is broadcast when its row count is within ``broadcast_rows``;
     the time dimension grows with the feed and is usually joined by shuffle.
     """
-    facts = assign_keys(loaded_rows(staging), "sighting_id", ["report_id", "received_at"])
+    facts = assign_keys(loaded_rows(staging), "sighting_id", row_ids(staging))
     facts = join_checked(
         facts, shape_dim.select("ufo_id", *SHAPE_COLUMNS), SHAPE_COLUMNS, max_rows=broadcast_rows
     )

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import STOP_WORDS, is_content_word, raw_words, tokenize
-from skyledger.operators.ranking import top_k_per_group
+from skyledger.operators.itemsets import at_least
+from skyledger.operators.joins import join_checked
+from skyledger.operators.ranking import first_rows, top_k_per_group
 from skyledger.plans.star import LOADED_ROWS_SQL
+from skyledger.schema import row_ids
 
 SHAPE = "ufo_shape"
 
@@ -23,18 +26,17 @@ def text_rows(loaded: DataFrame, longer_than: int = 20, excluded_shape: str = "u
     shape not exactly ``excluded_shape``."""
     return loaded.where(
         (F.length("description") > longer_than) & (F.col(SHAPE) != F.lit(excluded_shape))
-    ).select("report_id", "received_at", SHAPE, "description")
+    ).select(*row_ids(loaded), SHAPE, "description")
 
 
 def capped_text_rows(texts: DataFrame, n: int = 10000) -> DataFrame:
-    """The first ``n`` text rows by report number, then arrival time.  Each partition
-    keeps its own first ``n`` before the merge, so no full sort happens."""
-    return texts.orderBy("report_id", "received_at").limit(n)
+    """The first ``n`` text rows by report number, then arrival time."""
+    return first_rows(texts, "report_id", ["received_at"], n)
 
 
 def tokens(texts: DataFrame) -> DataFrame:
     """Each text row with its list of content words."""
-    return texts.select("report_id", "received_at", SHAPE, tokenize("description").alias("tokens"))
+    return texts.select(*row_ids(texts), SHAPE, tokenize("description").alias("tokens"))
 
 
 def words(texts: DataFrame) -> DataFrame:
@@ -71,6 +73,29 @@ def top_words(counts: DataFrame, docs: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def distinctive_words(texts: DataFrame, k: int = 5, min_support: float = 0.03) -> DataFrame:
+    """Each shape's ``k`` words with the largest lift: the share of its text rows that hold
+    the word over the share of all text rows that do.  Words held by less than
+    ``min_support`` of the shape's rows don't count.  Ties go by word."""
+    held = texts.select(SHAPE, F.explode(F.array_distinct(tokenize("description"))).alias("word"))
+    held = held.groupBy(SHAPE, "word").agg(F.count(F.lit(1)).alias("documents"))
+    sizes = documents(texts).withColumnRenamed("documents", "_rows")
+    rows = sizes.agg(F.sum("_rows")).first()[0] or 0
+    common = join_checked(held, sizes, SHAPE).where(at_least(F.col("documents"), F.col("_rows"), min_support))
+    common = common.join(held.groupBy("word").agg(F.sum("documents").alias("_all")), "word")
+    # Within a shape, the lift goes with this one quotient, and equal fractions give equal ones.
+    common = common.withColumn("_part", F.col("documents") / F.col("_all"))
+    support = F.col("documents") / F.col("_rows")
+    return top_k_per_group(common, [SHAPE], [F.desc("_part"), F.asc("word")], k).select(
+        SHAPE,
+        F.col("rank").cast("int").alias("rank"),
+        "word",
+        "documents",
+        support.alias("support"),
+        (support / (F.col("_all") / F.lit(rows))).alias("lift"),
+    )
+
+
 def top_words_summary(top: DataFrame, docs: DataFrame) -> DataFrame:
     """Per shape with text rows, in name order: its documents and 'word (n), ...' of
     its top words in rank order ('' when it has no words).  A group holds at most
@@ -119,18 +144,6 @@ def word_matrix(top: DataFrame, overall: DataFrame, docs: DataFrame) -> DataFram
     )
 
 
-def word_matrix_wide(long: DataFrame) -> DataFrame:
-    """The matrix with one column per vocabulary word, rows by documents."""
-    vocab = sorted({r[0] for r in long.select("word").distinct().collect()})
-    return (
-        long.groupBy(SHAPE, "documents")
-        .pivot("word", vocab)
-        .agg(F.first("frequency"))
-        .na.fill(0.0)
-        .orderBy(F.desc("documents"), SHAPE)
-    )
-
-
 def word_weights(counts: DataFrame, docs: DataFrame, groups: int = 4, k: int = 50) -> DataFrame:
     """For the ``groups`` shapes with most text rows: their ``k`` most used words,
     weighted by count over the shape's largest count."""
@@ -209,3 +222,13 @@ r AS (SELECT c.*, row_number() OVER (PARTITION BY ufo_shape ORDER BY count DESC,
       FROM c WHERE ufo_shape IN (SELECT ufo_shape FROM s))
 SELECT ufo_shape, word, count, count / max(count) OVER (PARTITION BY ufo_shape) AS weight
 FROM r WHERE rk <= 50"""
+
+DISTINCTIVE_WORDS_SQL = f"""WITH h AS (SELECT ufo_shape, word, count(*) AS documents
+           FROM (SELECT ufo_shape, unnest(list_distinct(tokens)) AS word FROM ({TOKENS_SQL})) GROUP BY ALL),
+a AS (SELECT word, sum(documents) AS everywhere FROM h GROUP BY word),
+d AS (SELECT ufo_shape, documents AS n, sum(documents) OVER () AS total FROM ({_DOCS})),
+r AS (SELECT *, row_number() OVER (PARTITION BY ufo_shape ORDER BY documents / everywhere DESC, word) AS rk
+      FROM h JOIN a USING (word) JOIN d USING (ufo_shape) WHERE 100 * documents >= 3 * n)
+SELECT ufo_shape, CAST(rk AS INTEGER) AS rank, word, documents, documents / n AS support,
+  documents / n / (everywhere / total) AS lift
+FROM r WHERE rk <= 5"""

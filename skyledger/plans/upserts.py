@@ -16,52 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans.quality import latest_per_report
 from skyledger.schema import STAGING_SCHEMA
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file holding ``text``; it appears whole or not at all."""
-    fs, p = _fs(spark, path)
-    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{p.getName()}.{uuid.uuid4().hex}")
-    out = fs.create(unfinished, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    fs.rename(unfinished, p)
-
-
-def read_marker(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-    )
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+from skyledger.sources.folders import list_children, read_marker, write_marker
 
 
 class UpsertTable:
@@ -82,12 +38,16 @@ class UpsertTable:
         self.order_col = order_col
         self.schema = schema
 
-    def _commits(self) -> list[str]:
-        return list_children(self.spark, f"{self.dir}/_commits")
+    def _commits(self, kind: str) -> dict[int, str]:
+        """Number and folder of each committed ``delta`` or ``snapshot``, ascending.
+        Folder names are never used twice, so a stopped write can't be taken for a
+        committed one."""
+        names = [n.split(".") for n in list_children(self.spark, f"{self.dir}/_commits") if n.startswith(kind)]
+        return {int(number): f"{self.dir}/{kind}/{folder}" for _, number, folder in sorted(names, key=lambda n: int(n[1]))}
 
     def committed(self) -> list[int]:
         """Committed batch versions, ascending."""
-        return sorted(int(n) for n in self._commits() if n.isdigit())
+        return list(self._commits("delta"))
 
     def _latest(self, df: DataFrame) -> DataFrame:
         others = [c for c in df.columns if c not in (*self.keys, self.order_col)]
@@ -99,56 +59,72 @@ class UpsertTable:
             .select(*df.columns)
         )
 
-    def merge(self, batch: DataFrame, version: int) -> bool:
-        """Upsert ``batch`` as version ``version``; False if it was committed before."""
+    def merge(self, batch: DataFrame, version: int, note: str = "") -> bool:
+        """Upsert ``batch`` as version ``version``; False if it was committed before.
+        ``note`` is kept with the commit."""
         if version in self.committed():
             return False
-        path = f"{self.dir}/delta/v{version}"
-        self._latest(batch.select(*self.schema.fieldNames())).write.mode("overwrite").parquet(path)
-        write_marker(self.spark, f"{self.dir}/_commits/{version}")
+        folder = uuid.uuid4().hex
+        self._latest(batch.select(*self.schema.fieldNames())).write.parquet(f"{self.dir}/delta/{folder}")
+        write_marker(self.spark, f"{self.dir}/_commits/delta.{version}.{folder}", note)
         return True
 
-    def _snapshot(self) -> int | None:
-        snaps = [int(n.split(".")[0]) for n in self._commits() if n.endswith(".snapshot")]
-        return max(snaps) if snaps else None
+    def notes(self) -> set[str]:
+        """What the committed merges noted about their batches."""
+        return {read_marker(self.spark, f"{self.dir}/_commits/{n}") for n in list_children(self.spark, f"{self.dir}/_commits") if n.startswith("delta")}
 
     def read(self) -> DataFrame:
         """The table: newest committed row per key."""
-        snap = self._snapshot()
+        deltas, snapshots = self._commits("delta"), self._commits("snapshot")
         paths, folded = [], set()
-        if snap is not None:
-            paths = [f"{self.dir}/snapshot/v{snap}"]
-            folded = set(read_marker(self.spark, f"{self.dir}/_commits/{snap}.snapshot").split())
-        paths += [f"{self.dir}/delta/v{v}" for v in self.committed() if str(v) not in folded]
+        if snapshots:
+            number, path = list(snapshots.items())[-1]
+            paths = [path]
+            folded = set(read_marker(self.spark, f"{self.dir}/_commits/snapshot.{number}.{path.rsplit('/', 1)[1]}").split())
+        paths += [path for version, path in deltas.items() if str(version) not in folded]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self._latest(self.spark.read.schema(self.schema).parquet(*paths))
 
+    def unfolded(self) -> int:
+        """Merges since the table was last compacted."""
+        snapshots = self._commits("snapshot")
+        return len(self.committed()) - (max(snapshots) if snapshots else 0)
+
     def compact(self) -> None:
         """Fold all committed deltas into a new snapshot, which lists their versions.
 
-        A batch may still arrive with a lower version; it isn't listed, so it is read."""
+        A batch may still arrive with a lower version; it isn't listed, so it is read.
+        A snapshot's number is how many merges it holds."""
         versions = self.committed()
-        if not versions:
+        if len(versions) in (0, max(self._commits("snapshot"), default=0)):
             return
-        number = (self._snapshot() or 0) + 1
-        self.read().write.mode("overwrite").parquet(f"{self.dir}/snapshot/v{number}")
-        write_marker(self.spark, f"{self.dir}/_commits/{number}.snapshot", " ".join(map(str, versions)))
+        folder = uuid.uuid4().hex
+        self.read().write.parquet(f"{self.dir}/snapshot/{folder}")
+        write_marker(self.spark, f"{self.dir}/_commits/snapshot.{len(versions)}.{folder}", " ".join(map(str, versions)))
 
 
 def upsert_in_batches(
     spark: SparkSession, staging: DataFrame, table_dir: str, years_per_batch: int = 10
 ) -> DataFrame:
     """Merge the feed batch by batch, in arrival order (``years_per_batch`` calendar
-    years of ``received_at`` per batch), and return the current-state table."""
-    span = F.floor(F.year("received_at") / years_per_batch).cast("int")
-    starts = [r[0] for r in staging.select(span.alias("b")).distinct().orderBy("b").collect()]
+    years of ``received_at`` per batch), and return the current-state table.
+
+    Each merge notes how many deliveries its batch had and the sum of their hashes.  A
+    later run skips the batches that are as they were, and merges again those in which
+    deliveries have arrived since."""
+    start = (F.floor(F.year("received_at") / years_per_batch) * years_per_batch).cast("int")
+    hashed = F.sum(F.xxhash64("report_id", "received_at").cast("decimal(38,0)"))
+    batches = staging.groupBy(start.alias("start")).agg(F.count("*").alias("n"), hashed.alias("hashed")).orderBy("start")
     table = UpsertTable(spark, table_dir)
-    for b in starts:
-        table.merge(staging.where(span == b), int(b))
+    merged, version = table.notes(), max(table.committed(), default=0)
+    for first, n, content in batches.collect():
+        note = f"{first} {n} {content}"
+        if note in merged:
+            continue
+        version += 1
+        # A plain range, so that the scan can skip what lies outside it.
+        arrived = F.col("received_at")
+        since, until = (F.lit(f"{year:04d}-01-01").cast("timestamp_ntz") for year in (first, first + years_per_batch))
+        table.merge(staging.where((arrived >= since) & (arrived < until)), version, note)
     return table.read()
-
-
-def current_state(staging: DataFrame) -> DataFrame:
-    """The current-state table computed in one pass, without stored versions."""
-    return latest_per_report(staging)

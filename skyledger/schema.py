@@ -21,6 +21,15 @@ STAGING_COLUMNS = DELIVERY_COLUMNS + REPORT_COLUMNS
 
 SECONDS = "length_of_encounter_seconds"
 
+
+def row_ids(df) -> list[str]:
+    """What names a row: its delivery in the feed, its place in a delivered file, its key
+    in the stored star."""
+    if "report_id" in df.columns:
+        return DELIVERY_COLUMNS
+    return ["file_name", "line_no"] if "line_no" in df.columns else ["sighting_id"]
+
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("date_time", T.TimestampNTZType()),

@@ -25,10 +25,13 @@ from skyledger.functions.calendar import daypart_rank, month_name, time_of_day
 from skyledger.plans import text
 from skyledger.plans.incremental import IncrementalWarehouse
 from skyledger.plans.star import loaded_rows
-from skyledger.plans.upserts import UpsertTable, path_exists, _fs
+from skyledger.plans.upserts import UpsertTable
 from skyledger.schema import SECONDS, STAGING_SCHEMA
+from skyledger.sources.folders import file_system, path_exists
 
 BATCH_ID = "_batch"
+# Merges after which a table is compacted, so that reading it stays quick.
+COMPACT_EVERY = 50
 # Days added to event times so that old sightings stay after the epoch.
 EVENT_SHIFT_DAYS = 100_000
 
@@ -36,7 +39,7 @@ EVENT_SHIFT_DAYS = 100_000
 def source_path(spark: SparkSession, path: str) -> str:
     """A path the file source can watch: a folder as it is, a single file as a glob
     (the file source only lists folders and globs)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         parent, name = path.rstrip("/").rsplit("/", 1)
         return f"{parent}/{{{name}}}"
@@ -89,6 +92,8 @@ def report_upsert(spark: SparkSession, source: str, out_dir: str, max_files_per_
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, int(batch_id))
+        if table.unfolded() >= COMPACT_EVERY:
+            table.compact()
 
     feed = read_feed(spark, source, max_files_per_trigger)
     run(feed.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint")
@@ -105,6 +110,8 @@ def running_table(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.withColumn(BATCH_ID, F.lit(int(batch_id)).cast("long")), int(batch_id))
+        if table.unfolded() >= COMPACT_EVERY:
+            table.compact()
 
     run(aggregated.writeStream.outputMode("update").foreachBatch(merge), f"{out_dir}/_checkpoint")
     return table.read().drop(BATCH_ID)

@@ -91,3 +91,14 @@ def test_k_larger_than_rows_is_refused(spark):
     rows = clustered_rows(spark).limit(3)
     with pytest.raises(ValueError):
         km.fit_many(mining.scaled_features(rows), mining.SCALED, [(5, 1)])
+
+
+def test_first_rows_are_exact_on_skewed_and_extreme_numbers(spark):
+    from skyledger.operators.ranking import first_rows
+
+    numbers = [-(2**63), 2**63 - 1, *([5] * 50), *range(100)]
+    df = spark.createDataFrame(list(enumerate(numbers)), "i long, n long").repartition(4)
+    want = sorted((n, i) for i, n in enumerate(numbers))
+    for k in (1, 7, 40, 500):
+        for bins in (1, 3, 1 << 16):
+            assert [(r["n"], r["i"]) for r in first_rows(df, "n", ["i"], k, bins).collect()] == want[:k]

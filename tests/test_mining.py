@@ -45,7 +45,7 @@ def test_thresholds_are_exact_and_empty_rules_keep_their_schema(spark):
 def test_fpgrowth_gives_the_same_itemsets(spark):
     b = baskets_of(spark, [(7, ["a", "b", "c"]), (3, ["a"]), (10, ["d"]), (1, ["a", "d"])])
     a = {tuple(r["itemsets"]): r["count"] for r in fim.frequent_itemsets(b, 0.05).collect()}
-    f = {tuple(r["itemsets"]): r["count"] for r in fim.frequent_itemsets_fpgrowth(b, 0.05).collect()}
+    f = {tuple(r["itemsets"]): r["count"] for r in fim.frequent_itemsets(b, 0.05, enumerated=0).collect()}
     assert a == f
 
 
@@ -140,3 +140,14 @@ def test_duration_quantiles_over_the_mining_rows(spark, data_root):
 def test_constant_features_scale_to_exactly_zero(spark):
     rows = rows_df(spark, [{"latitude": 47.18325, "longitude": float(i)} for i in range(50)]).repartition(3)
     assert {r[mining.SCALED[0]] for r in mining.scaled_features(rows).collect()} == {0.0}
+
+
+def test_wide_baskets_are_mined_within_each_group(spark):
+    wide = [f"w{i:02d}" for i in range(18)]
+    rows = [("a", ["x", "y", "x"])] * 9 + [("a", [])] + [("b", ["y", "z"])] * 3 + [("b", ["z"])] * 2 + [("c", None)]
+    df = spark.createDataFrame(rows, "g string, items array<string>")
+    def found(**limits):
+        return sorted(tuple(r) for r in fim.frequent_itemsets(df, 0.6, by=["g"], **limits).collect())
+    assert found() == found(enumerated=0) and len(found()) == 6
+    with_wide = spark.createDataFrame([(wide,)] + [(["w00", "w01"],)] * 9, "items array<string>")
+    assert sorted(r["count"] for r in fim.frequent_itemsets(with_wide, 0.5).collect()) == [10, 10, 10]

@@ -69,7 +69,7 @@ def test_a_hot_group_of_copies_is_numbered_in_chunks(spark):
     # 500 copies of one row, 40 of another, and distinct rows, in two groups.
     rows = [(0, 7, "hot")] * 500 + [(1, 7, "hot")] * 40 + [(0, 8, "warm")] * 9 + [(g, i, "x") for g in (0, 1) for i in range(100, 150)]
     df = spark.createDataFrame(rows, "batch int, id long, tag string").repartition(6)
-    assert keys.largest_copy_group(df, ["batch", "id"]) == 500
+    assert keys.bucket_sizes(df, ["id"], ["batch", "_bucket"], 3).agg(F.max("_copies"), F.sum("_size")).first() == (500, len(rows))
     plain = assign_keys(df, "k", ["id"], start=5, buckets=3, group_by="batch", copies=False)
     chunked = assign_keys(df, "k", ["id"], start=5, buckets=3, group_by="batch", max_copies=16)
     for out in (plain, chunked):
