@@ -88,7 +88,7 @@ def test_files_are_read_by_path_even_if_spark_splits_them(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
     records = [record.format(i=i, region="" if i % 10 == 0 else "Texas") for i in range(40)]
-    (folder / "a b.csv").write_text("\n".join([header, *records, "cut,short"]))
+    (folder / "a +b.csv").write_text("\n".join([header, *records, "cut,short"]))
     (folder / "header.csv").write_text(header + "\n")
     (folder / "nothing.csv").write_text("")
     usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -96,11 +96,11 @@ def test_files_are_read_by_path_even_if_spark_splits_them(spark, tmp_path):
     try:
         lines = csv_files.read_lines(spark, str(folder))
         assert spark.read.text(str(folder)).rdd.getNumPartitions() > 1
-        text = [r["line"] for r in lines.where("file_name = 'a b.csv'").orderBy("line_no").collect()]
-        assert text == (folder / "a b.csv").read_text().split("\n")
+        text = [r["line"] for r in lines.where("file_name = 'a +b.csv'").orderBy("line_no").collect()]
+        assert text == (folder / "a +b.csv").read_text().split("\n")
         for _ in range(2):
             got = warehouse.load_files(spark, str(folder), str(tmp_path / "out"))
-            assert sorted(map(tuple, got.collect())) == [("a b.csv", 41, 1, 36, 4), ("header.csv", 0, 0, 0, 0), ("nothing.csv", 0, 0, 0, 0)]
+            assert sorted(map(tuple, got.collect())) == [("a +b.csv", 41, 1, 36, 4), ("header.csv", 0, 0, 0, 0), ("nothing.csv", 0, 0, 0, 0)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
     star = f"{current_tables(spark, str(tmp_path / 'out'))}/warehouse"
