@@ -1,11 +1,24 @@
-"""Connected components of a graph that is spread over the cluster."""
+"""Connected components of a graph in memory, or of one that is spread over the cluster."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def least_reached(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """The smallest of ``ids`` that each reaches over ``linked``, a symmetric matrix."""
+    a, b = np.nonzero(linked)
+    least = ids
+    while True:
+        further = least.copy()
+        np.minimum.at(further, a, least[b])
+        if (further == least).all():
+            return least
+        least = further
+
+
 def components(links: DataFrame) -> DataFrame:
     """A row per linked id: ``id`` and ``component``, the smallest id that it reaches.
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.blocks import block_pairs
-from skyledger.llm.components import components
+from skyledger.llm.components import components, least_reached
 
 BANDS, BAND_BINS = 32, 6
 BINS = BANDS * BAND_BINS
@@ -130,12 +130,8 @@ def _settle(size: int, percent: int):
     def settle(_: tuple[Any, ...], block: pd.DataFrame) -> pd.DataFrame:
         links = _linked([np.frombuffer(s, dtype=np.uint64) for s in block["items"]], percent)
         ids = block["id"].to_numpy()
-        least = ids
-        while True:  # to the smallest id that each reaches
-            further = np.where(links, least, np.iinfo(np.int64).max).min(axis=1)
-            if (further == least).all():
-                return pd.DataFrame({"a": ids, "b": least})[ids != least]
-            least = further
+        least = least_reached(ids, links)
+        return pd.DataFrame({"a": ids, "b": least})[ids != least]
 
     return settle
 

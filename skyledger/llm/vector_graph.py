@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.blocks import block_pairs
-from skyledger.llm.components import components
+from skyledger.llm.components import components, least_reached
 
 #: Least cosine of linked vectors.
 COSINE = 0.93
@@ -193,7 +193,7 @@ def _search(least: float):
             places.append(at[ids[at] == own])
         linked = search(x, places, least)
         np.fill_diagonal(linked, False)
-        reached = np.where(linked, ids, ids[:, None]).min(axis=1)
+        reached = least_reached(ids, linked)
         # Pairs that meet in several shards count in one: that of the first cluster both are in...
         cluster = int(shard["cluster"].iloc[0])
         a, b = np.nonzero(linked)

@@ -92,6 +92,14 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert vector_graph.link_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_linked_through_a_higher_id_are_one_group(spark):
+    between = [1.0, 0.0, 0.0]
+    ends = [[0.95, 0.3122, 0.0], [0.95, -0.3122, 0.0]]  # each links with the one between, not with the other
+    rows = [(1, ends[0], 1), (2, ends[1], 1), (3, between, 1), (4, [0.0, 0.0, 1.0], 1)]
+    found = vector_graph.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (2, 1, 1), (3, 2, 1), (4, 0, 4)]
+
+
 def test_lines_on_many_sites_stay_once(spark):
     common, short, rare = "Subscribe to our daily letter", "Read more", "This one is on two sites"
     rows = [(i, f"site{i % 4}", f"{common}\nown line number {i} of this text\n{short}") for i in range(8)]
