@@ -80,34 +80,46 @@ def pruned_neighbours(x: np.ndarray, keep: int = NEIGHBOURS, slack: float = PRUN
     return chosen
 
 
+def _medoids(x: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """The place of the most central vector of each part."""
+    sums = np.zeros_like(x)
+    np.add.at(sums, part, x)
+    order = np.lexsort((np.einsum("ij,ij->i", x, sums[part]), part))
+    return order[np.append(np.diff(part[order]) != 0, True)]
+
+
 def search(x: np.ndarray, neighbours: list[np.ndarray], least: float, beam: int = BEAM) -> np.ndarray:
     """Which unit vectors are in range of which, as found over the graph.
 
-    All vectors are searched for at once.  Each search keeps its ``beam`` best vectors and
-    opens the best one not yet opened, from the medoid on; when none is left, it opens
-    everything in range until the range has no unopened vector."""
+    Lists are followed both ways.  All vectors are searched for at once.  A search starts
+    at the vector itself and at the medoid of each part of the graph that hangs together by
+    links in range, so no dense group hides the others.  It keeps its ``beam`` best vectors
+    and opens the best one not yet opened; when none is left, it opens everything in range
+    until the range has no unopened vector."""
     n = len(x)
-    width = max(map(len, neighbours), default=0)
-    lists = np.full((n + 1, max(width, 1)), n)  # place n stands for no vector
+    edges = np.zeros((n, n), dtype=bool)
     for i, own in enumerate(neighbours):
-        lists[i, : len(own)] = own
+        edges[i, own] = edges[own, i] = True
+    a, b = np.nonzero(edges)
+    degree = edges.sum(axis=1)
+    lists = np.full((n + 1, max(degree.max(initial=0), 1)), n)  # place n stands for no vector
+    lists[a, np.arange(len(a)) - np.repeat(np.cumsum(degree) - degree, degree)] = b
+    near = np.einsum("ij,ij->i", x[a], x[b]) >= least
+    close = np.zeros_like(edges)
+    close[a[near], b[near]] = True
+    starts = _medoids(x, least_reached(np.arange(n), close))
     seen = np.full((n, n + 1), -np.inf)
     opened = np.zeros((n, n + 1), dtype=bool)
     opened[:, n] = True
-    padded, rows = np.vstack([x, np.zeros(x.shape[1])]), np.arange(n)
-
-    def look(query: np.ndarray, at: np.ndarray) -> None:
-        """Open vectors ``at`` in the searches ``query``."""
-        opened[query, at] = True
-        to = lists[at]
-        who = np.repeat(query, to.shape[1]).reshape(to.shape)
-        new = ~opened[who, to] & np.isneginf(seen[who, to])
-        who, to = who[new], to[new]
-        for part in np.array_split(np.arange(len(who)), len(who) // 200_000 + 1):
-            seen[who[part], to[part]] = np.einsum("ij,ij->i", padded[who[part]], padded[to[part]])
-
-    medoid = int((x @ x.sum(axis=0)).argmax())
-    seen[:, medoid] = x @ x[medoid]
+    rows = np.arange(n)
+
+    def see(who: np.ndarray, to: np.ndarray) -> None:
+        """Compare the vectors ``who`` with those at ``to``."""
+        for part in np.array_split(np.arange(len(who)), len(who) // 20_000 + 1):
+            seen[who[part], to[part]] = np.einsum("ij,ij->i", x[who[part]], x[to[part]])
+
+    seen[:, starts] = x @ x[starts].T
+    seen[rows, rows] = 1
     active = rows
     while len(active):
         own = seen[active]
@@ -115,14 +127,19 @@ def search(x: np.ndarray, neighbours: list[np.ndarray], least: float, beam: int
         own = np.where(opened[active] | (own < limit[:, None]), -np.inf, own)
         best = own.argmax(axis=1)
         going = ~np.isneginf(own[np.arange(len(active)), best])
-        active = active[going]
-        look(active, best[going])
+        active, best = active[going], best[going]
+        opened[active, best] = True
+        to = lists[best]
+        who = np.repeat(active, to.shape[1]).reshape(to.shape)
+        new = np.isneginf(seen[who, to]) & (to < n)
+        see(who[new], to[new])
+    steps = edges.astype(np.float32)
     while True:
-        query, at = np.nonzero((seen >= least) & ~opened)
-        if not len(query):
+        front = (seen[:, :n] >= least) & ~opened[:, :n]
+        if not front.any():
             break
-        for part in np.array_split(np.arange(len(query)), len(query) // 50_000 + 1):
-            look(query[part], at[part])
+        opened[:, :n] |= front
+        see(*np.nonzero((front.astype(np.float32) @ steps > 0) & np.isneginf(seen[:, :n])))
     found = seen[:, :n] >= least
     return found | found.T
 

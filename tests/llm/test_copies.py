@@ -100,6 +100,15 @@ def test_vectors_linked_through_a_higher_id_are_one_group(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (2, 1, 1), (3, 2, 1), (4, 0, 4)]
 
 
+def test_links_beside_a_dense_group_are_found():
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(101, 64))
+    groups = [centres[0] + draw.normal(scale=0.05, size=(300, 64))] + [c + draw.normal(scale=0.15, size=(3, 64)) for c in centres[1:]]
+    x = vector_graph.unit(np.vstack(groups))
+    neighbours = [own[own >= 0] for own in vector_graph.pruned_neighbours(x)]
+    assert (vector_graph.search(x, neighbours, 0.93) == (x @ x.T >= 0.93)).all()
+
+
 def test_lines_on_many_sites_stay_once(spark):
     common, short, rare = "Subscribe to our daily letter", "Read more", "This one is on two sites"
     rows = [(i, f"site{i % 4}", f"{common}\nown line number {i} of this text\n{short}") for i in range(8)]
