@@ -7,7 +7,8 @@ hashed about once each, not once per bin; bins that stay empty after as many rou
 there are bins get a hash of their own, so every bin fills and the share of equal bins
 estimates the similarity closely.
 
-Bands of equal bins bring likely pairs together.  Groups of likely copies are then
+Bands of equal bins bring likely pairs together: each document of a band is compared with
+the band's first one, and those unlike it with each other.  Groups of likely copies are then
 settled on the full sets: documents of a group are compared in blocks of bounded size,
 so no task gets a whole group and no list of pairs is made.  Documents with equal sets
 count as one from the start.
@@ -38,6 +39,9 @@ BINS = BANDS * BAND_BINS
 #: Documents in a block of a group; two blocks are compared at a time.
 BLOCK_DOCUMENTS = 100
 
+#: Documents in a block of a band, whose sketches are compared.
+BAND_BLOCK = 500
+
 #: How far the estimate may be below the wanted similarity for a pair to be looked at.
 SLACK = 0.2
 
@@ -126,6 +130,18 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * common >= percent * (n[:, None] + n - common)
 
 
+def _alike(least: float):
+    def alike(block: pd.DataFrame) -> pd.DataFrame:
+        """Each document with the smallest id that it reaches over sketches with enough equal bins."""
+        ids = block["id"].to_numpy()
+        bins = np.frombuffer(b"".join(block["sketch"]), dtype=np.uint8).reshape(-1, BINS)
+        links = np.stack([(bins == own).mean(axis=1) >= least for own in bins])
+        reached = least_reached(ids, links)
+        return pd.DataFrame({"id": ids, "first": reached})[ids != reached]
+
+    return alike
+
+
 def _settle(size: int, percent: int):
     def settle(_: tuple[Any, ...], block: pd.DataFrame) -> pd.DataFrame:
         links = _linked([np.frombuffer(s, dtype=np.uint64) for s in block["items"]], percent)
@@ -151,8 +167,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
     likely = banded.join(first, "band").where("id <> first").select("id", "first").distinct()
     sketches = distinct.select("id", "sketch")
     likely = likely.join(sketches, "id").join(sketches.select(F.col("id").alias("first"), F.col("sketch").alias("other")), "first")
-    likely = likely.where(F.pandas_udf(_equal_bins, "double")("sketch", "other") >= percent / 100 - SLACK).select("id", "first")
-    groups = components(likely).checkpoint()
+    least = percent / 100 - SLACK
+    likely = likely.select("id", "first", "sketch", F.pandas_udf(_equal_bins, "double")("sketch", "other").alias("alike")).checkpoint()
+    # Where a band's first document isn't like all others, those are compared with each other,
+    # but for the ones so close to the first that whatever links with them is like it too.
+    apart = banded.join(first, "band").join(likely.where(F.col("alike") < 1 - SLACK / 2), ["id", "first"])
+    mixed = apart.groupBy("band").agg(F.count("*").alias("n"), F.min("alike").alias("least")).where((F.col("n") > 1) & (F.col("least") < least))
+    apart = apart.join(mixed.select("band"), "band", "left_semi").select("band", "id", "sketch")
+    blocks = block_pairs(apart, ["band"], BAND_BLOCK).groupBy("band", "low", "high")
+    others = blocks.applyInPandas(_alike(least), "id bigint, first bigint").distinct()
+    groups = components(likely.where(F.col("alike") >= least).select("id", "first").unionAll(others)).checkpoint()
 
     @F.pandas_udf("binary")
     def items(texts: pd.Series) -> pd.Series:

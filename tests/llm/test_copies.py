@@ -59,6 +59,20 @@ def test_near_copies_match_brute_force(spark, words, percent, monkeypatch):
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_copies_are_found_behind_documents_that_share_passages(spark):
+    draw = random.Random(4)
+    words = iter(range(10**6))
+    passages = [" ".join(f"w{next(words)}" for _ in range(10)) for _ in range(60)]
+    texts = []
+    for _ in range(2_000):  # each shares passages with the two copies, but is no copy
+        own = [" ".join(f"w{next(words)}" for _ in range(10)) for _ in range(17)]
+        texts.append(" ".join([passages[i] for i in sorted(draw.sample(range(60), 43))] + own))
+    texts += [" ".join(passages), " ".join([*passages[:-5], "another end"])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(df).where("id <> component").collect()
+    assert [(r["id"], r["component"]) for r in found] == [(2_001, 2_000)]
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_graph, "CLUSTER_VECTORS", 60)
     draw = np.random.default_rng(3)
