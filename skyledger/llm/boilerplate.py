@@ -6,8 +6,8 @@ task.  Where the estimate is too close to the limit to decide, sites are counted
 exactly.  A recurring line stays where it comes first, by document key and position,
 and goes everywhere else, so no content is lost.
 
-Lines are compared in lower case without blanks around them.  Short lines recur by
-chance and always stay.
+Lines are compared in lower case with runs of white space as one blank.  Short lines
+recur by chance and always stay.
 
 Results for odd input: a null text stays null and an empty one empty; a null site
 isn't counted; equal rows are treated alike, so all copies of the first row keep its
@@ -16,20 +16,35 @@ lines; existing columns with the names of new ones are replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A line on so many sites is boilerplate.
 SITES = 3
 
-#: Words that a line needs to count, by the blanks between them.
+#: Words that a line needs to count.
 LINE_WORDS = 4
 
+#: What counts as a word in scripts without blanks, and the characters that do in any script.
+UNSPACED_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]{2}|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{5}"
+WORD_CHARACTERS = 10
+
+#: White space other than single blanks; most lines have none of it.
+_SPACES = r"[\s\u00a0\u2000-\u200a\u202f\u3000]"
+_ODD_SPACE = rf"{_SPACES}{{2,}}|[^\S ]|[\u00a0\u2000-\u200a\u202f\u3000]"
+
 #: Size of the sketches as a power of two, and three times their relative error.
 SKETCH_POWER = 12
 UNSURE = 3 * 1.04 / 2 ** (SKETCH_POWER / 2)
 
 
+def _words(line: Column) -> Column:
+    """About how many words a folded line has, also without blanks between them."""
+    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    unspaced = F.when(F.octet_length(line) > F.length(line), F.regexp_count(line, F.lit(UNSPACED_WORD))).otherwise(0)
+    return F.greatest(blanks + F.greatest(unspaced, F.lit(1)), F.floor(F.length(line) / WORD_CHARACTERS))
+
+
 def remove_boilerplate(
     df: DataFrame, site: str, key: str = "doc_id", text: str = "text", sites: int = SITES, removed: str = "lines_removed"
 ) -> DataFrame:
@@ -37,11 +52,11 @@ def remove_boilerplate(
     key_, text_ = F.col(f"`{key}`"), F.col(f"`{text}`")
     # Two hashes of 64 bits each identify a row, and likewise a line.
     row = F.struct(F.xxhash64(key_, text_).alias("a"), F.xxhash64(text_, key_).alias("b"))
-    plain = F.trim(F.lower("line"))
+    plain = F.trim(F.regexp_replace(F.lower("line"), _ODD_SPACE, " "))
     lines = (
         df.select(row.alias("row"), key_.alias("key"), F.col(f"`{site}`").alias("site"), F.posexplode(F.split(text_, "\n")).alias("place", "line"))
         .withColumn("line", plain)
-        .where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) >= LINE_WORDS - 1)
+        .where(_words(F.col("line")) >= LINE_WORDS)
         .select("row", "key", "site", "place", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("line"))
         .checkpoint()
     )

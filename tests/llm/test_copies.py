@@ -138,6 +138,14 @@ def test_lines_on_many_sites_stay_once(spark):
     assert boilerplate.remove_boilerplate(df.limit(0), site="source").count() == 0
 
 
+def test_lines_match_across_white_space_and_scripts(spark):
+    forms = ["Subscribe to our letter", "subscribe\tto our  letter\r", " Subscribe to\u00a0our \tletter"]
+    chinese, thai, short = "本网站所有内容均受版权保护", "สงวนลิขสิทธิ์ทุกประการตามกฎหมายไทย", "版权所有"
+    rows = [(i, f"site{i}", "\n".join([form, chinese, thai, short])) for i, form in enumerate(forms)]
+    found = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"), site="source")
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {0: rows[0][2], 1: short, 2: short}
+
+
 def test_near_threshold_lines_are_counted_exactly(spark):
     line = "The same notice stands at every foot"
     rows = [(i, f"site{i}", line) for i in range(500)]
