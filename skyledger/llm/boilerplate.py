@@ -7,10 +7,11 @@ exactly.  A recurring line stays where it comes first, by document key and posit
 and goes everywhere else, so no content is lost.
 
 Lines are compared in lower case with runs of white space as one blank.  Short lines
-recur by chance and always stay.
+recur by chance and always stay.  Long lines don't, so those count by the documents that
+have them: a passage that one site repeats is boilerplate too.
 
 Results for odd input: a null text stays null and an empty one empty; a null site
-isn't counted; equal rows are treated alike, so all copies of the first row keep its
+isn't counted, but for long lines its documents are; equal rows are treated alike, so all copies of the first row keep its
 lines; existing columns with the names of new ones are replaced.
 """
 
@@ -25,19 +26,29 @@ SITES = 3
 #: Words that a line needs to count.
 LINE_WORDS = 4
 
+#: Words of a long line, for which every document counts as a site.
+LONG_WORDS = 20
+
 #: What counts as a word in scripts without blanks, and the characters that do in any script.
 UNSPACED_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]{2}|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{5}"
 WORD_CHARACTERS = 10
 
-#: White space other than single blanks; most lines have none of it.
-_SPACES = r"[\s\u00a0\u2000-\u200a\u202f\u3000]"
-_ODD_SPACE = rf"{_SPACES}{{2,}}|[^\S ]|[\u00a0\u2000-\u200a\u202f\u3000]"
+#: White space besides single blanks.  Most lines have none, and looking for it is cheaper than replacing.
+_ODD_BLANKS = "\t\v\f\r\u00a0\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u3000"
 
 #: Size of the sketches as a power of two, and three times their relative error.
 SKETCH_POWER = 12
 UNSURE = 3 * 1.04 / 2 ** (SKETCH_POWER / 2)
 
 
+def _folded(line: Column) -> Column:
+    """``line`` with runs of white space as one blank."""
+    odd = F.contains(line, F.lit("  "))
+    for blank in _ODD_BLANKS:
+        odd = odd | F.contains(line, F.lit(blank))
+    return F.trim(F.when(odd, F.regexp_replace(line, f"[ {_ODD_BLANKS}]+", " ")).otherwise(line))
+
+
 def _words(line: Column) -> Column:
     """About how many words a folded line has, also without blanks between them."""
     blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
@@ -52,16 +63,18 @@ def remove_boilerplate(
     key_, text_ = F.col(f"`{key}`"), F.col(f"`{text}`")
     # Two hashes of 64 bits each identify a row, and likewise a line.
     row = F.struct(F.xxhash64(key_, text_).alias("a"), F.xxhash64(text_, key_).alias("b"))
-    plain = F.trim(F.regexp_replace(F.lower("line"), _ODD_SPACE, " "))
+    plain = _folded(F.lower("line"))
     lines = (
         df.select(row.alias("row"), key_.alias("key"), F.col(f"`{site}`").alias("site"), F.posexplode(F.split(text_, "\n")).alias("place", "line"))
         .withColumn("line", plain)
-        .where(_words(F.col("line")) >= LINE_WORDS)
+        .withColumn("words", _words(F.col("line")))
+        .where(F.col("words") >= LINE_WORDS)
+        .withColumn("site", F.when(F.col("words") >= LONG_WORDS, F.col("row.a").cast("string")).otherwise(F.col("site").cast("string")))
         .select("row", "key", "site", "place", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("line"))
         .checkpoint()
     )
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_agg(F.col("site").cast("string"), F.lit(SKETCH_POWER)).alias("sketch"),
+        F.hll_sketch_agg("site", F.lit(SKETCH_POWER)).alias("sketch"),
         F.min(F.struct("key", "place", "row")).alias("first"),
         F.count("*").alias("n"),
     )

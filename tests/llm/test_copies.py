@@ -138,6 +138,14 @@ def test_lines_on_many_sites_stay_once(spark):
     assert boilerplate.remove_boilerplate(df.limit(0), site="source").count() == 0
 
 
+def test_long_passages_of_one_or_two_sites_stay_once(spark):
+    one, two, pair = (" ".join(f"{name}{i}" for i in range(25)) for name in ("one", "two", "pair"))
+    rows = [(i, "a", one) for i in range(4)] + [(i, "ab"[i % 2], two) for i in range(4, 7)] + [(7, "a", pair), (8, "b", pair)]
+    rows += [(i, "a", "a short line of one site") for i in range(9, 13)]
+    found = boilerplate.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"), site="source")
+    assert sorted(r["doc_id"] for r in found.where("lines_removed = 1").collect()) == [1, 2, 3, 5, 6]
+
+
 def test_lines_match_across_white_space_and_scripts(spark):
     forms = ["Subscribe to our letter", "subscribe\tto our  letter\r", " Subscribe to\u00a0our \tletter"]
     chinese, thai, short = "本网站所有内容均受版权保护", "สงวนลิขสิทธิ์ทุกประการตามกฎหมายไทย", "版权所有"
