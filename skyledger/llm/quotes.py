@@ -1,14 +1,16 @@
 """Building conversations from messages that quote each other.
 
-Replies repeat what they answer behind ``>`` marks, nested once per reply.  Each quoted
-line is hashed without its marks, case and spacing, and joined to the message that
-first wrote it.  A message answers the one that wrote most of the lines it quotes
-directly; quotes within quotes only help where the direct ones are unknown.  Following
+Replies repeat what they answer behind ``>`` marks, nested once per reply.  Lines are
+hashed without their marks, case and spacing.  A message answers the one whose own text
+and quotations are what it quotes, as deep as both go; so a common answer like "Yes
+please" leads to the right one of many.  Where no message fits, each quoted line is joined
+to the message that first wrote it, and the one with most of the direct lines counts;
+quotes within quotes only help where the direct ones are unknown.  Following
 the answers back gives the start of the conversation and the depth in it; the text
 keeps the message's own lines.
 
-A line counts for the earliest message that wrote it, so common lines don't multiply
-in the join.
+Passages and lines count for the earliest message that has them, so common ones don't
+multiply in the join.
 
 Results for odd input: a null or empty text quotes nothing and starts a conversation;
 quotes of unknown messages are dropped from the text like others; messages with equal
@@ -29,6 +31,33 @@ def _plain(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"\s+", " "))
 
 
+def _passages(lines: DataFrame) -> DataFrame:
+    """id, sent and own (whether the message has text of its own), with a hash per level of quotation."""
+    levels = F.sort_array(F.collect_list(F.struct("level", "hash")))
+    one = lines.groupBy("id", "sent", "level").agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("place", "hash"))).getField("hash")).alias("hash"))
+    return one.groupBy("id", "sent").agg(levels.alias("levels")).select(
+        "id", "sent", (F.col("levels")[0].level == 0).alias("own"), F.col("levels.hash").alias("hashes")
+    )
+
+
+def _runs(passages: Column, least: Column) -> Column:
+    """Rank and hash of the first passages, ``least`` or more of them; all of them, with nothing after, rank above the same as a start."""
+    starts = F.transform(F.sequence(least, F.size(passages)), lambda k: F.struct((2 * k).alias("rank"), F.xxhash64(F.slice(passages, 1, k), F.lit(0)).alias("run")))
+    return F.concat(starts, F.array(F.struct((2 * F.size(passages) + 1).alias("rank"), F.xxhash64(passages, F.lit(1)).alias("run"))))
+
+
+def _answered(lines: DataFrame) -> DataFrame:
+    """id and parent of the messages that quote another one's text with what that quotes."""
+    passages = _passages(lines)
+    wrote = passages.where("own").select("id", "sent", F.explode(_runs(F.col("hashes"), F.lit(1))).alias("r"))
+    wrote = wrote.groupBy("r.run").agg(F.min(F.struct("sent", "id")).alias("original"))
+    quoted = passages.select("id", "sent", F.when(F.col("own"), F.slice("hashes", 2, F.size("hashes"))).otherwise(F.col("hashes")).alias("hashes"))
+    # With a nested quotation, the direct one alone is no better than its lines.
+    quoted = quoted.where(F.size("hashes") > 0).select("id", "sent", F.explode(_runs(F.col("hashes"), F.least(F.size("hashes"), F.lit(2)))).alias("r"))
+    links = quoted.select("id", "sent", "r.*").join(wrote, "run").where(F.struct("sent", "id") > F.col("original"))
+    return links.groupBy("id").agg(F.max_by("original", "rank").getField("id").alias("parent"))
+
+
 def build_conversations(messages: DataFrame, message_id: str = "message_id", sent: str = "sent", text: str = "text") -> DataFrame:
     """A row per message: message_id, conversation, parent, depth, sent, text, quoted_lines.
 
@@ -41,18 +70,19 @@ def build_conversations(messages: DataFrame, message_id: str = "message_id", sen
     rows = rows.groupBy("id").agg(F.min_by(F.struct("sent", "text"), F.struct("text", "sent")).alias("m")).select("id", "m.*")
     level = F.length(F.regexp_replace(F.regexp_extract("line", _MARKS, 1), r"\s", ""))
     lines = (
-        rows.select("id", "sent", F.explode(F.split("text", "\n")).alias("line"))
-        .select("id", "sent", level.alias("level"), F.xxhash64(_plain(F.col("line"))).alias("hash"), (_plain(F.col("line")) != "").alias("full"))
+        rows.select("id", "sent", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        .select("id", "sent", "place", level.alias("level"), F.xxhash64(_plain(F.col("line"))).alias("hash"), (_plain(F.col("line")) != "").alias("full"))
         .where("full")
         .checkpoint()
     )
+    answered = _answered(lines).checkpoint()
     wrote = lines.where("level = 0").groupBy("hash").agg(F.min(F.struct("sent", "id")).alias("original"))
-    quoted = lines.where("level > 0").groupBy("id", "sent", "level", "hash").agg(F.count("*").alias("n"))
+    quoted = lines.where("level > 0").join(answered, "id", "left_anti").groupBy("id", "sent", "level", "hash").agg(F.count("*").alias("n"))
     links = quoted.join(wrote, "hash").where(F.struct("sent", "id") > F.col("original"))
     votes = links.groupBy("id", "level", "original").agg(F.sum("n").alias("n"))
     # The lowest level that is known, then the most lines, then the latest original.
     best = F.max_by("original", F.struct(-F.col("level"), "n", "original")).getField("id")
-    parents = votes.groupBy("id").agg(best.alias("parent"))
+    parents = votes.groupBy("id").agg(best.alias("parent")).unionByName(answered)
     own = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~line.rlike(_MARKS)), "\n")
     counted = F.size(F.filter(F.split("text", "\n"), lambda line: line.rlike(_MARKS)))
     placed = _follow(rows.select("id").join(parents, "id", "left"))
