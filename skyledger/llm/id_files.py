@@ -89,7 +89,7 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     for i in np.flatnonzero(select == 0):
         if not raw[i]:
             raw[i + 1] = True
-    counts = np.where(raw, 0, _COUNTS[select])
+    counts = np.where(raw, 0, _COUNTS[np.where(raw, 0, select)])
     ends = np.cumsum(counts)
     out = np.zeros(int(ends[-1]) if len(ends) else 0, dtype=np.uint64)
     for s in np.unique(select[~raw]):
