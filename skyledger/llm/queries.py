@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import boilerplate, byte_bpe, decontamination, id_files, language, near_duplicates, secrets, toxicity, vector_graph
+from skyledger.llm import boilerplate, byte_bpe, decontamination, exact_copies, id_files, language, near_duplicates, secrets, toxicity, vector_graph
 from skyledger.session import checkpoint_root, run_folder
 from skyledger.sources.tables import table_path
 
@@ -112,6 +112,18 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and the one of each that stays."""
+    found = exact_copies.exact_copies(_read(spark, data_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.col("keep").alias("keep_id"),
+        F.col("copies").alias("group_size"),
+        (F.col("id") == F.col("keep")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
 def document_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that recur across sources."""
     checkpoint_root(spark)
