@@ -33,7 +33,7 @@ LONG_WORDS = 20
 UNSPACED_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]{2}|[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{5}"
 WORD_CHARACTERS = 10
 
-#: White space besides single blanks.  Most lines have none, and looking for it is cheaper than replacing.
+#: White space besides single blanks.  Most texts have none, and looking for it is cheaper than replacing.
 _ODD_BLANKS = "\t\v\f\r\u00a0\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u3000"
 
 #: Size of the sketches as a power of two, and three times their relative error.
@@ -41,12 +41,12 @@ SKETCH_POWER = 12
 UNSURE = 3 * 1.04 / 2 ** (SKETCH_POWER / 2)
 
 
-def _folded(line: Column) -> Column:
-    """``line`` with runs of white space as one blank."""
-    odd = F.contains(line, F.lit("  "))
+def _folded(text: Column) -> Column:
+    """``text`` in lower case with runs of white space as one blank; line breaks stay."""
+    odd = F.contains(text, F.lit("  "))
     for blank in _ODD_BLANKS:
-        odd = odd | F.contains(line, F.lit(blank))
-    return F.trim(F.when(odd, F.regexp_replace(line, f"[ {_ODD_BLANKS}]+", " ")).otherwise(line))
+        odd = odd | F.contains(text, F.lit(blank))
+    return F.lower(F.when(odd, F.regexp_replace(text, f"[ {_ODD_BLANKS}]+", " ")).otherwise(text))
 
 
 def _words(line: Column) -> Column:
@@ -63,10 +63,10 @@ def remove_boilerplate(
     key_, text_ = F.col(f"`{key}`"), F.col(f"`{text}`")
     # Two hashes of 64 bits each identify a row, and likewise a line.
     row = F.struct(F.xxhash64(key_, text_).alias("a"), F.xxhash64(text_, key_).alias("b"))
-    plain = _folded(F.lower("line"))
+    # Whole texts are folded, since a filter on lines repeats whatever is done to each line.
     lines = (
-        df.select(row.alias("row"), key_.alias("key"), F.col(f"`{site}`").alias("site"), F.posexplode(F.split(text_, "\n")).alias("place", "line"))
-        .withColumn("line", plain)
+        df.select(row.alias("row"), key_.alias("key"), F.col(f"`{site}`").alias("site"), F.posexplode(F.split(_folded(text_), "\n")).alias("place", "line"))
+        .withColumn("line", F.trim("line"))
         .withColumn("words", _words(F.col("line")))
         .where(F.col("words") >= LINE_WORDS)
         .withColumn("site", F.when(F.col("words") >= LONG_WORDS, F.col("row.a").cast("string")).otherwise(F.col("site").cast("string")))
