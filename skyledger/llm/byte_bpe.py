@@ -13,12 +13,13 @@ where there are none; an existing column with the name of a new one is replaced.
 from __future__ import annotations
 
 import base64
+import functools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +76,18 @@ def _lists(values: list[bytes], dtype: str = "<i4") -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(spec: str) -> SegmentEncoder:
+    """The encoder of a Python worker, which serves task after task."""
+    return SegmentEncoder(spec, _SEGMENT.findall, _whole)
+
+
+def _encoded(spec: str, texts: pa.Array) -> Iterator[list[bytes]]:
+    """Packed ids of the texts, some texts at a time."""
+    for i in range(0, len(texts), _SLICE):
+        yield _encoder(spec).ids(texts.slice(i, _SLICE).to_pylist())
+
+
 def encode(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids", offsets: str | None = None) -> DataFrame:
     """``df`` with the token ids of column ``text``, without special tokens.
 
@@ -83,43 +96,62 @@ def encode(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids",
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = SegmentEncoder(spec.value, _SEGMENT.findall, _whole)
         for batch in batches:
-            parts = [_lists(encoder.ids(batch.slice(i, _SLICE).to_pylist())) for i in range(0, len(batch), _SLICE)]
-            yield pa.concat_arrays(parts) if parts else _lists([])
+            yield pa.concat_arrays([_lists([]), *map(_lists, _encoded(spec.value, batch))])
 
     @F.arrow_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
     def located(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = SegmentEncoder(spec.value, _SEGMENT.findall, _whole)
         for batch in batches:
-            rows = [encoder.offsets(text).tolist() for text in batch.to_pylist()]
+            rows = [_encoder(spec.value).offsets(text).tolist() for text in batch.to_pylist()]
             yield pa.array(rows, pa.list_(pa.list_(pa.int32())))
 
     source = F.col(f"`{text}`")
     return df.withColumns({ids: encoded(source)} | ({offsets: located(source)} if offsets else {}))
 
 
-def decoded(rank_file: str, ids: Column, spark) -> Column:
-    """The bytes that the ids in column ``ids`` stand for."""
-    ranks = read_ranks(rank_file)
+def _token_table(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each id."""
     table = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         table[rank] = token
-    shared = spark.sparkContext.broadcast(table)
+    return table
 
-    @F.arrow_udf(T.BinaryType())
-    def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
-        for batch in batches:
-            rows = (batch[i].values for i in range(len(batch)))
-            yield pa.array([b"".join(map(token, r.to_numpy(zero_copy_only=False).tolist())) if r is not None else b"" for r in rows], pa.binary())
 
-    return to_bytes(ids)
+def _joined(table: list[bytes], ids: np.ndarray) -> bytes:
+    return b"".join(map(table.__getitem__, ids.tolist()))
 
 
 def decode(df: DataFrame, rank_file: str, ids: str = "ids", data: str = "decoded", text: str | None = None) -> DataFrame:
     """``df`` with the bytes of column ``ids``; ``text`` names a column for them as characters.
 
     Ids that end within a character give U+FFFD in the text."""
-    out = df.withColumn(data, decoded(rank_file, F.col(f"`{ids}`"), df.sparkSession))
+    table = df.sparkSession.sparkContext.broadcast(_token_table(read_ranks(rank_file)))
+
+    @F.arrow_udf(T.BinaryType())
+    def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = (batch[i].values for i in range(len(batch)))
+            yield pa.array([_joined(table.value, r.to_numpy(zero_copy_only=False)) if r is not None else b"" for r in rows], pa.binary())
+
+    out = df.withColumn(data, to_bytes(F.col(f"`{ids}`")))
     return out.withColumn(text, F.make_valid_utf8(F.col(f"`{data}`").cast("string"))) if text else out
+
+
+def round_trip(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids", data: str = "decoded") -> DataFrame:
+    """``df`` with the token ids of column ``text`` and the bytes that they decode to.
+
+    Does what ``encode`` and ``decode`` do, in one Python worker per core instead of two."""
+    ranks = read_ranks(rank_file)
+    shared = df.sparkSession.sparkContext.broadcast((tokenizer_json(ranks), _token_table(ranks)))
+
+    @F.arrow_udf("ids array<int>, data binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spec, table = shared.value
+        for batch in batches:
+            parts = [(_lists([]), pa.array([], pa.binary()))]
+            for packed in _encoded(spec, batch):
+                parts.append((_lists(packed), pa.array([_joined(table, np.frombuffer(p, dtype="<i4")) for p in packed], pa.binary())))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(column) for column in zip(*parts)], ["ids", "data"])
+
+    out = df.withColumn("\0both", both(F.col(f"`{text}`")))
+    return out.withColumns({ids: F.col("\0both.ids"), data: F.col("\0both.data")}).drop("\0both")

@@ -74,8 +74,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level token ids of every document, and the bytes that they decode to."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(_read(spark, data_dir, "documents").select("doc_id", "text"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -42,6 +42,10 @@ def test_ids_and_bytes_of_whole_texts(spark, ranks, reference):
         assert bytes(row["decoded"]) == (text or "").encode()
         assert row["again"] == (text or "")
         assert len(row["at"]) == len(row["ids"])
+    both = byte_bpe.round_trip(df, ranks).orderBy("doc_id")
+    assert both.columns == df.columns
+    assert [(r["ids"], r["decoded"]) for r in both.collect()] == [(r["ids"], r["decoded"]) for r in out]
+    assert byte_bpe.round_trip(df.limit(0), ranks).count() == 0
     assert byte_bpe.encode(df.limit(0), ranks).count() == 0
 
 
