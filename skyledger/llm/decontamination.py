@@ -32,8 +32,8 @@ WINDOW_WORDS = 10
 #: Words of the text that select a shift.
 _BLOCK = 2
 
-#: Characters of benchmark text in one set of tables; more takes further passes.
-TABLE_CHARS = 20_000_000
+#: Characters of benchmark text in one set of tables, which take some 150 bytes each; more takes further passes.
+TABLE_CHARS = 1_000_000
 
 _SEPARATORS = [b for b in range(0x80) if not chr(b).isalnum()]
 _TO_WORDS = bytes(0x20 if b in _SEPARATORS else b for b in bytes(range(256)).lower())
