@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import itemsets as fim
-from skyledger.plans import clustering, events, incremental, mining, quality, reports, star, stored, text, warehouse
+from skyledger.plans import activity, areas, clustering, events, history, incremental, mining, quality, reports, shapes, star, stored, text, warehouse
 from skyledger.plans import upserts as quality_jobs
 from skyledger.session import checkpoint_root, run_folder
 from skyledger.sources import warehouse as wh_io
@@ -163,6 +163,19 @@ def season_daypart_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.season_daypart_shape_counts(_loaded(spark, data_dir))
 
 
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a region reported far more than in the year before."""
+    return reports.unusual_days(clean_feed(spark, data_dir))
+
+
+def active_places(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Places that reported in the twelve months up to each month, per country, from stored
+    daily summaries."""
+    with replacing(spark, out_dir or run_folder(spark, "active_places")) as out:
+        activity.daily_summaries(_loaded(spark, data_dir)).write.parquet(f"{out}/daily")
+        return activity.yearly_places(spark.read.parquet(f"{out}/daily"))
+
+
 def locale_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten busiest places of each country."""
     return reports.locale_hotspots(_loaded(spark, data_dir))
@@ -228,6 +241,18 @@ def report_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return quality_jobs.upsert_in_batches(spark, read_sightings(spark, data_dir), out)
 
 
+def report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every report with its period of validity, written as a table.
+
+    Run again on the same folder, only batches with new deliveries are merged."""
+    return history.load_history(spark, read_sightings(spark, data_dir), out_dir or run_folder(spark, "report_history"))
+
+
+def misspelt_locales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place names that look like misspellings of a much more common one."""
+    return quality.misspelt_locales(clean_feed(spark, data_dir))
+
+
 def clean_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current row per report with unified spellings and corrected calendar fields,
     written as a staging table."""
@@ -328,6 +353,16 @@ def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.distinctive_words(_texts(spark, data_dir))
 
 
+def shape_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape that each description suggests, learnt from other reports."""
+    return shapes.suggested_shapes(_loaded(spark, data_dir))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word pairs that occur together far more often than chance."""
+    return text.phrases(_texts(spark, data_dir))
+
+
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter words with approximate counts."""
     return text.approx_top_words(_texts(spark, data_dir))
@@ -431,6 +466,16 @@ def cluster_shape_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clustering(spark, data_dir).shape_mix()
 
 
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ten k-means starts agree, cluster by cluster."""
+    return clustering.cluster_stability(mining.scaled_features(_mining(spark, data_dir)))
+
+
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas where reports concentrate, with the spots around them and those outside."""
+    return areas.density_clusters(read_sightings(spark, data_dir))
+
+
 def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean position of the mining rows."""
     return clustering.map_center(_mining(spark, data_dir))

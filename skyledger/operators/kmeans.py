@@ -217,6 +217,33 @@ def best_of(models: Sequence[KMeansModel]) -> dict[int, KMeansModel]:
     return best
 
 
+def contingency(points: DataFrame, cols: Sequence[str], models: Sequence[KMeansModel]) -> np.ndarray:
+    """How many rows each two clusters of two models share, as [model, cluster, model, cluster].
+
+    All models label a batch of rows at once, and a task returns one row of counts for each
+    cluster, so the result doesn't grow with the data."""
+    cols, ks = list(cols), [m.k for m in models]
+    centres, offsets = [m.centres for m in models], np.cumsum([0, *ks])
+    total = int(offsets[-1])
+    sq_dist, batches = _task_helpers()
+
+    def count(it):
+        shared = np.zeros((total, total), dtype=np.int64)
+        for x in batches(it, cols):
+            member = np.zeros((len(x), total))
+            for c, offset in zip(centres, offsets):
+                member[np.arange(len(x)), offset + sq_dist(x, c).argmin(axis=1)] = 1
+            shared += (member.T @ member).astype(np.int64)
+        yield pd.DataFrame({"cluster": range(total), "shared": shared.tolist()})
+
+    found = points.select(*cols).mapInPandas(count, "cluster int, shared array<bigint>")
+    sums = found.select("cluster", F.posexplode("shared").alias("other", "n")).groupBy("cluster", "other").agg(F.sum("n")).collect()
+    out = np.zeros((total, total), dtype=object)  # plain integers, as squares of counts may pass 64 bits
+    for cluster, other, n in sums:
+        out[cluster, other] = n
+    return np.array([[[[out[a + i, b + j] for j in range(k)] for b, k in zip(offsets, ks)] for i in range(m)] for a, m in zip(offsets, ks)], dtype=object)
+
+
 def ordered(model: KMeansModel) -> KMeansModel:
     """The model with clusters renumbered by ascending centre coordinates."""
     order = np.lexsort(model.centres.T[::-1])

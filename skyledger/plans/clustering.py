@@ -30,6 +30,44 @@ def fit(scaled: DataFrame, ks: Sequence[int], n_init: int = 10, seed: int = 42,
     return {k: km.ordered(m) for k, m in km.best_of(models).items()}
 
 
+def full_starts(scaled: DataFrame, k: int, n_init: int, seed: int, max_iter: int = 300) -> list[km.KMeansModel]:
+    """``n_init`` solutions without empty clusters, clusters numbered by centre.
+
+    A start that loses a cluster is replaced by a new one; if the rows don't have ``k``
+    different positions, that can't help, and it stays."""
+    kept: list[km.KMeansModel] = []
+    for attempt in range(5):
+        specs = [(k, seed * 1000 + k * 100 + i + attempt * n_init * 1000) for i in range(n_init - len(kept))]
+        models = km.fit_many(scaled, SCALED, specs, max_iter=max_iter)
+        kept += [m for m in models if (m.sizes > 0).all()]
+        if len(kept) == n_init:
+            break
+    else:
+        kept += [m for m in models if (m.sizes == 0).any()]
+    return [km.ordered(m) for m in kept]
+
+
+def cluster_stability(scaled: DataFrame, k: int = 5, n_init: int = 10, seed: int = 42) -> DataFrame:
+    """For every two of ``n_init`` starts and each cluster of the first: its centre, its size
+    and the share of its pairs of rows that the other start also puts together.
+
+    Shares near 1 throughout say that ``k`` clusters are in the data; low ones, that they
+    depend on where the search began."""
+    starts = full_starts(scaled, k, n_init, seed)
+    shared = km.contingency(scaled, SCALED, starts)
+    rows = []
+    for a, start in enumerate(starts):
+        for i in range(k):
+            size = int(shared[a, i, a, i])
+            for b in range(len(starts)):
+                if a != b:
+                    together = sum(n * (n - 1) for n in shared[a, i, b])
+                    share = together / (size * (size - 1)) if size > 1 else 1.0
+                    rows.append((a, i, b, *map(float, start.centres[i]), size, float(share)))
+    schema = "start int, cluster int, other_start int, z_latitude double, z_longitude double, z_log_duration double, size bigint, together_share double"
+    return scaled.sparkSession.createDataFrame(rows, schema)
+
+
 def model_table(spark: SparkSession, model: km.KMeansModel) -> DataFrame:
     """One row per cluster: centre in scaled space, size and squared error."""
     rows = [

@@ -6,7 +6,7 @@ functions work on the star joined back together (``plans.star.star_view``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import (
@@ -253,6 +253,23 @@ def season_daypart_shape_counts(loaded: DataFrame) -> DataFrame:
 PLACE_COLUMNS = ["country_code", "region", "locale", "latitude", "longitude"]
 
 
+def unusual_days(clean: DataFrame, days: int = 364, above: float = 2.5) -> DataFrame:
+    """Days on which a region had far more reports than the mean of the ``days`` days before.
+
+    The difference of the square roots, doubled, is about normal with deviation 1 for counts
+    that vary by chance alone.  Days without reports count as 0 in the mean, but can't be
+    unusual themselves, so no rows are made for them.  Days with less past aren't judged."""
+    region = ["country_code", "region"]
+    counts = clean.dropna(subset=["date_time", *region]).groupBy(*region, F.to_date("date_time").alias("sighting_date"))
+    counts = counts.agg(F.count(F.lit(1)).alias("reports")).withColumn("_day", F.unix_date("sighting_date"))
+    # A region has one row a day at most, so its window stays small.
+    series = Window.partitionBy(*region).orderBy("_day")
+    before = F.coalesce(F.sum("reports").over(series.rangeBetween(-days, -1)), F.lit(0))
+    judged = counts.withColumns({"_first": F.min("_day").over(series), "expected_reports": before / days}).where(F.col("_day") - F.col("_first") >= days)
+    surprise = 2 * (F.sqrt("reports") - F.sqrt("expected_reports"))
+    return judged.select(*region, "sighting_date", "reports", "expected_reports", surprise.alias("surprise")).where(F.col("surprise") > above)
+
+
 def locale_hotspots(loaded: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` places with the most loaded sightings in each country.  Counting
     first collapses the hot place to one row before ranking."""

@@ -21,12 +21,13 @@ from skyledger.schema import row_ids
 SHAPE = "ufo_shape"
 
 
-def text_rows(loaded: DataFrame, longer_than: int = 20, excluded_shape: str = "unknown") -> DataFrame:
+def text_rows(loaded: DataFrame, longer_than: int = 20, excluded_shape: str | None = "unknown") -> DataFrame:
     """Described, shaped rows: description longer than ``longer_than`` characters and
     shape not exactly ``excluded_shape``."""
-    return loaded.where(
-        (F.length("description") > longer_than) & (F.col(SHAPE) != F.lit(excluded_shape))
-    ).select(*row_ids(loaded), SHAPE, "description")
+    described = loaded.where(F.length("description") > longer_than)
+    if excluded_shape is not None:
+        described = described.where(F.col(SHAPE) != F.lit(excluded_shape))
+    return described.select(*row_ids(loaded), SHAPE, "description")
 
 
 def capped_text_rows(texts: DataFrame, n: int = 10000) -> DataFrame:
@@ -158,6 +159,26 @@ def word_weights(counts: DataFrame, docs: DataFrame, groups: int = 4, k: int = 5
     )
 
 
+def phrases(texts: DataFrame, min_score: float = 10.83) -> DataFrame:
+    """Pairs of neighbouring content words that occur together more often than chance, by
+    the likelihood-ratio test (Dunning, 1993).  Chance reaches the default score about once
+    in a thousand pairs.
+
+    Pairs are counted first; the counts of single words come from those, so the texts are
+    read once."""
+    words = texts.select(tokenize("description").alias("t")).where(F.size("t") > 1)
+    follow = F.arrays_zip(F.expr("slice(t, 1, size(t) - 1)").alias("first_word"), F.expr("slice(t, 2, size(t) - 1)").alias("second_word"))
+    pairs = words.select(F.explode(follow).alias("p")).groupBy("p.first_word", "p.second_word").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    total = F.lit(float(pairs.agg(F.sum("count")).first()[0] or 0))
+    for side, name in (("first_word", "_a"), ("second_word", "_b")):
+        pairs = join_checked(pairs, pairs.groupBy(side).agg(F.sum("count").alias(name)), side)
+    n, a, b = (F.col(c).cast("double") for c in ("count", "_a", "_b"))
+    cells = [(n, a * b), (a - n, a * (total - b)), (b - n, (total - a) * b), (total - a - b + n, (total - a) * (total - b))]
+    terms = [F.when(seen > 0, seen * F.ln(seen / (expected / total))).otherwise(0.0) for seen, expected in cells]
+    found = pairs.select("first_word", "second_word", "count", (a * b / total).alias("expected_count"), (2 * sum(terms[1:], terms[0])).alias("score"))
+    return found.where((F.col("count") > F.col("expected_count")) & (F.col("score") >= min_score))
+
+
 def approx_top_words(texts: DataFrame, min_share: float = 0.005, tracked_words: int = 10_000) -> DataFrame:
     """Heavy-hitter words with estimated counts, from one pass over all words.
 
@@ -223,6 +244,16 @@ r AS (SELECT c.*, row_number() OVER (PARTITION BY ufo_shape ORDER BY count DESC,
 SELECT ufo_shape, word, count, count / max(count) OVER (PARTITION BY ufo_shape) AS weight
 FROM r WHERE rk <= 50"""
 
+PHRASES_SQL = f"""WITH p AS (SELECT first_word, second_word, count(*) AS n
+           FROM (SELECT unnest(tokens[:-2]) AS first_word, unnest(tokens[2:]) AS second_word FROM ({TOKENS_SQL}) WHERE len(tokens) > 1)
+           GROUP BY ALL),
+c AS (SELECT *, CAST(sum(n) OVER () AS DOUBLE) AS t, CAST(sum(n) OVER (PARTITION BY first_word) AS DOUBLE) AS a,
+        CAST(sum(n) OVER (PARTITION BY second_word) AS DOUBLE) AS b FROM p),
+s AS (SELECT first_word, second_word, n AS count, a * b / t AS expected_count,
+        2 * list_sum(list_transform([[n, a * b / t], [a - n, a * (t - b) / t], [b - n, (t - a) * b / t], [t - a - b + n, (t - a) * (t - b) / t]],
+          lambda x: CASE WHEN x[1] > 0 THEN x[1] * ln(x[1] / x[2]) ELSE 0 END)) AS score FROM c)
+SELECT * FROM s WHERE count > expected_count AND score >= 10.83"""
+
 DISTINCTIVE_WORDS_SQL = f"""WITH h AS (SELECT ufo_shape, word, count(*) AS documents
            FROM (SELECT ufo_shape, unnest(list_distinct(tokens)) AS word FROM ({TOKENS_SQL})) GROUP BY ALL),
 a AS (SELECT word, sum(documents) AS everywhere FROM h GROUP BY word),

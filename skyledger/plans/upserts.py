@@ -50,8 +50,7 @@ class UpsertTable:
         return list(self._commits("delta"))
 
     def _latest(self, df: DataFrame) -> DataFrame:
-        others = [c for c in df.columns if c not in (*self.keys, self.order_col)]
-        packed = F.struct(F.col(self.order_col), *[F.col(c) for c in others])
+        packed = F.struct(*[F.col(c) for c in df.columns if c not in self.keys])
         return (
             df.groupBy(*self.keys)
             .agg(F.max_by(packed, F.col(self.order_col)).alias("_row"))
@@ -105,7 +104,7 @@ class UpsertTable:
 
 
 def upsert_in_batches(
-    spark: SparkSession, staging: DataFrame, table_dir: str, years_per_batch: int = 10
+    spark: SparkSession, staging: DataFrame, table_dir: str, years_per_batch: int = 10, key: str | list[str] = "report_id"
 ) -> DataFrame:
     """Merge the feed batch by batch, in arrival order (``years_per_batch`` calendar
     years of ``received_at`` per batch), and return the current-state table.
@@ -116,7 +115,7 @@ def upsert_in_batches(
     start = (F.floor(F.year("received_at") / years_per_batch) * years_per_batch).cast("int")
     hashed = F.sum(F.xxhash64("report_id", "received_at").cast("decimal(38,0)"))
     batches = staging.groupBy(start.alias("start")).agg(F.count("*").alias("n"), hashed.alias("hashed")).orderBy("start")
-    table = UpsertTable(spark, table_dir)
+    table = UpsertTable(spark, table_dir, key)
     merged, version = table.notes(), max(table.committed(), default=0)
     for first, n, content in batches.collect():
         note = f"{first} {n} {content}"

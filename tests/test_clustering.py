@@ -102,3 +102,27 @@ def test_first_rows_are_exact_on_skewed_and_extreme_numbers(spark):
     for k in (1, 7, 40, 500):
         for bins in (1, 3, 1 << 16):
             assert [(r["n"], r["i"]) for r in first_rows(df, "n", ["i"], k, bins).collect()] == want[:k]
+
+
+def test_stability_equals_counting_pairs(spark):
+    rows = mining.scaled_features(clustered_rows(spark))
+    found = clustering.cluster_stability(rows, k=3, n_init=4, seed=2).collect()
+    assert len(found) == 4 * 3 * 3
+    x = np.array([[r[c] for c in mining.SCALED] for r in rows.collect()])
+    centres = {(r["start"], r["cluster"]): [r["z_latitude"], r["z_longitude"], r["z_log_duration"]] for r in found}
+    label = {s: ((x[:, None] - np.array([centres[s, j] for j in range(3)])) ** 2).sum(-1).argmin(1) for s in range(4)}
+    for r in found:
+        own = np.flatnonzero(label[r["start"]] == r["cluster"])
+        pairs = [(a, b) for a in own for b in own if a < b]
+        together = [label[r["other_start"]][a] == label[r["other_start"]][b] for a, b in pairs]
+        assert r["size"] == len(own) > 0
+        assert r["together_share"] == pytest.approx(np.mean(together) if pairs else 1.0)
+
+
+def test_centres_in_degrees_and_shapes_of_each_cluster(spark):
+    run = clustering.ClusteringRun(clustered_rows(spark), k=5, n_init=3, seed=1)
+    found = run.centers().collect()
+    expected = sorted((lat, lon, np.log1p(secs)) for lat, lon, secs in CENTRES)
+    assert [(r["latitude"], r["longitude"], r["log_duration"]) for r in found] == [pytest.approx(c) for c in expected]
+    mix = [(r["ufo_shape"], r["sightings_count"], r["share"]) for r in run.shape_mix().collect()]
+    assert sorted(mix) == [("cone", 2, 0.5), ("disk", 2, 0.5), *[("light", 4, 1.0)] * 4]
