@@ -132,32 +132,34 @@ def clean_feed(staging: DataFrame, region_codes: DataFrame) -> DataFrame:
     )
 
 
-def _without(name: F.Column) -> F.Column:
-    """``name`` and every form of it that lacks one character."""
-    places = F.sequence(F.lit(1), F.length(name))
-    return F.array_append(F.transform(places, lambda i: F.concat(name.substr(F.lit(1), i - 1), name.substr(i + 1, F.length(name)))), name)
-
-
-def misspelt_locales(clean: DataFrame, min_length: int = 6, times: int = 10) -> DataFrame:
-    """Place names at most two edits from a name of the same region that is at least
+def misspelt_locales(clean: DataFrame, edits: int = 2, min_length: int = 6, times: int = 10) -> DataFrame:
+    """Place names at most ``edits`` edits from a name of the same region that is at least
     ``times`` as common, with that name; both have ``min_length`` characters or more.
 
-    Names that far apart have a form in common once up to two characters are taken from
-    each, so they meet in an equijoin on those forms, and not every name with every other.
-    Names are counted before, so a busy place is one row."""
-    region = ["country_code", "region"]
-    name = F.lower(strip_white_space("locale"))
-    names = clean.where("country_code IS NOT NULL AND region IS NOT NULL AND locale IS NOT NULL").groupBy(*region, name.alias("locale"))
-    names = names.agg(F.count("*").alias("occurrences")).where(F.length("locale") >= min_length).checkpoint()
-    forms = names.withColumn("_form", F.explode(_without(F.col("locale")))).withColumn("_form", F.explode(_without(F.col("_form")))).distinct()
-    common = forms.select(*region, "_form", F.col("locale").alias("suggested_locale"), F.col("occurrences").alias("suggested_occurrences"))
-    # Only a name that is common enough for some other can be a suggestion.
-    common = common.where(F.col("suggested_occurrences") >= times)
-    met = forms.join(common, [*region, "_form"]).where(F.col("suggested_occurrences") >= times * F.col("occurrences"))
-    pairs = met.drop("_form").distinct().withColumn("distance", F.levenshtein("locale", "suggested_locale"))
+    The common name is cut into one piece more than there may be edits.  So the misspelt one
+    has a piece unchanged, moved by as many places at most, and the names meet in an equijoin
+    on pieces instead of every name with every other.  Names are counted before, so a busy
+    place is one row."""
+    region, name = ["country_code", "region"], F.lower(strip_white_space("locale"))
+    names = clean.dropna(subset=[*region, "locale"]).groupBy(*region, name.alias("locale")).agg(F.count("*").alias("occurrences"))
+    names = names.where(F.length("locale") >= min_length).checkpoint()
+
+    def numbers(first: int, last: int) -> F.Column:
+        return F.explode(F.array(*map(F.lit, range(first, last + 1))))
+
+    start, end = (F.floor(F.col("_length") * (F.col("_part") + i) / (edits + 1)).cast("int") for i in (0, 1))
+    common = names.where(F.col("occurrences") >= times).withColumn("_length", F.length("locale")).withColumn("_part", numbers(0, edits))
+    common = common.select(*region, "_length", "_part", F.substring("locale", start + 1, end - start).alias("_piece"), *[F.col(c).alias(f"suggested_{c}") for c in ("locale", "occurrences")])
+    pieces = names.withColumn("_longer", numbers(-edits, edits)).withColumn("_part", numbers(0, edits)).withColumn("_moved", numbers(-edits, edits))
+    pieces = pieces.withColumn("_length", F.length("locale") + F.col("_longer")).where((start + F.col("_moved") >= 0) & (end + F.col("_moved") <= F.length("locale")))
+    pieces = pieces.select(*names.columns, "_length", "_part", F.substring("locale", start + F.col("_moved") + 1, end - start).alias("_piece"))
+
+    met = pieces.join(common, [*region, "_length", "_part", "_piece"]).where(F.col("suggested_occurrences") >= times * F.col("occurrences"))
+    pairs = met.select(*names.columns, "suggested_locale", "suggested_occurrences").distinct()
+    pairs = pairs.withColumn("distance", F.levenshtein("locale", "suggested_locale", edits)).where("distance > 0")
     best = F.min(F.struct("distance", (-F.col("suggested_occurrences")).alias("n"), "suggested_locale")).alias("best")
-    found = pairs.where("distance <= 2").groupBy(*region, "locale", "occurrences").agg(best)
-    return found.select(*region, "locale", "occurrences", "best.suggested_locale", (-F.col("best.n")).alias("suggested_occurrences"), "best.distance")
+    found = pairs.groupBy(*names.columns).agg(best)
+    return found.select(*names.columns, "best.suggested_locale", (-F.col("best.n")).alias("suggested_occurrences"), "best.distance")
 
 
 def calendar_consistency(staging: DataFrame) -> DataFrame:
