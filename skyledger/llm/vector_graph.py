@@ -35,8 +35,8 @@ COSINE = 0.93
 CLUSTER_VECTORS = 500
 OVERLAP = 4
 
-#: Centres per label, at most, and how alike they may be; with more vectors, clusters are cut
-#: into blocks that are searched two at a time.
+#: Centres per label, at most, and how alike they may be at least; with more vectors, clusters
+#: are cut into blocks that are searched two at a time.
 CENTRES = 4_096
 CENTRE_COSINE = 0.8
 
@@ -157,20 +157,29 @@ def _groups(df: DataFrame, key: str, vector: str, label: str) -> DataFrame:
 
 
 def _apart(centres: np.ndarray) -> np.ndarray:
-    """Centres without those close to an earlier one, so that close vectors share theirs."""
+    """Centres without those close to an earlier one, so that close vectors share theirs.
+
+    Where all vectors have a direction in common, unrelated ones are alike too; then only
+    centres well above that are close."""
+    some = centres[:1_000]
+    unrelated = np.quantile((some @ some.T)[np.triu_indices(len(some), 1)], 0.25) if len(some) > 1 else 0
+    limit = max(CENTRE_COSINE, min(COSINE, (unrelated + COSINE) / 2))
     kept: list[int] = []
     for i, c in enumerate(centres):
-        if not kept or (centres[kept] @ c).max() < CENTRE_COSINE:
+        if not kept or (centres[kept] @ c).max() < limit:
             kept.append(i)
     return centres[kept]
 
 
 def _clusters(vectors: DataFrame) -> DataFrame:
-    """``vectors`` with the clusters that each is in, nearest centre first."""
-    counts = {r["group"]: r["count"] for r in vectors.groupBy("group").count().collect()}
+    """``vectors`` with the clusters that each is in, nearest centre first.
+
+    A label that fits in one cluster needs no centre."""
+    large = vectors.groupBy("group").count().where(F.col("count") > CLUSTER_VECTORS)
+    counts = {r["group"]: r["count"] for r in large.collect()}
     if not counts:
         return vectors.withColumn("clusters", F.array(F.lit(0)))
-    shares = {g: min(1, CENTRES / n, OVERLAP / CLUSTER_VECTORS if n > CLUSTER_VECTORS else 1 / n) for g, n in counts.items()}
+    shares = {g: min(CENTRES / n, OVERLAP / CLUSTER_VECTORS) for g, n in counts.items()}
     limits = F.create_map(*[F.lit(v) for g, share in shares.items() for v in (g, int(share * 1e9))])
     drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(10**9)) < limits[F.col("group")]).select("id", "group", "vector").collect()
     centres: dict[str, list] = {}

@@ -161,3 +161,13 @@ def test_near_threshold_lines_are_counted_exactly(spark):
     for sites, removed in ((500, 499), (501, 0)):
         out = boilerplate.remove_boilerplate(df, site="source", sites=sites)
         assert out.selectExpr("sum(lines_removed)").first()[0] == removed
+
+
+@pytest.mark.parametrize("common", [0.0, 0.85])
+def test_centres_of_unrelated_vectors_stay_apart(common):
+    draw = np.random.default_rng(7)
+    shared, own = np.eye(65)[0], np.pad(draw.normal(size=(60, 64)) / 8, ((0, 0), (1, 0)))
+    near = np.repeat(own[:1], 10, axis=0) + np.pad(draw.normal(size=(10, 64)) / 80, ((0, 0), (1, 0)))
+    x = vector_graph.unit(np.sqrt(common) * shared + np.sqrt(1 - common) * np.vstack([own, near]))
+    kept = vector_graph._apart(x)
+    assert len(kept) > 20 and (x[60:] @ kept.T > 0.93).sum(axis=1).max() == 1
