@@ -50,10 +50,17 @@ def _folded(text: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    """About how many words a folded line has, also without blanks between them."""
+    """About how many words a folded line has, also without blanks between them.
+
+    Words without blanks are only looked for where they could lift a line over a limit: each
+    takes two characters of at least three bytes."""
     blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    unspaced = F.when(F.octet_length(line) > F.length(line), F.regexp_count(line, F.lit(UNSPACED_WORD))).otherwise(0)
-    return F.greatest(blanks + F.greatest(unspaced, F.lit(1)), F.floor(F.length(line) / WORD_CHARACTERS))
+    plain = F.greatest(blanks + 1, F.floor(F.length(line) / WORD_CHARACTERS))
+    most = blanks + F.floor((F.octet_length(line) - F.length(line)) / 4)
+    unsure = F.lit(False)
+    for limit in (LINE_WORDS, LONG_WORDS):
+        unsure = unsure | ((plain < limit) & (most >= limit))
+    return F.when(unsure, F.greatest(plain, blanks + F.regexp_count(line, F.lit(UNSPACED_WORD)))).otherwise(plain)
 
 
 def remove_boilerplate(
