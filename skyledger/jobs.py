@@ -502,7 +502,8 @@ def mining_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
         run.elbow().write.parquet(f"{out}/kmeans_elbow")
         run.profile().write.parquet(f"{out}/cluster_profile")
         run.centers().write.parquet(f"{out}/cluster_centers")
-        clustering.map_layers(run.profile(), clustering.map_sample(rows)).write.parquet(f"{out}/map_layers")
+        profile = spark.read.parquet(f"{out}/cluster_profile")
+        clustering.map_layers(profile, clustering.map_sample(rows)).write.parquet(f"{out}/map_layers")
         b = mining.baskets(mining.binned_features(rows))
         found = fim.frequent_itemsets(b)
         found.write.parquet(f"{out}/frequent_itemsets")

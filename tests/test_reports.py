@@ -107,3 +107,15 @@ def test_season_daypart_shares_keep_season_spellings_apart(spark):
         ("Summer", "Evening", "light", 1, 1 / 3),
         ("summer", "Evening", "light", 1, 1.0),
     ]
+
+
+def test_approximate_medians_and_place_counts_stay_close(spark):
+    rows = [{"region": r, "length_of_encounter_seconds": i * i, "locale": f"{r} {i % places}"} for r, places in (("Ohio", 300), ("Utah", 7)) for i in range(999)]
+    rows += [{"region": "Iowa", "length_of_encounter_seconds": None, "locale": "Ohio 1"}, {"country_code": "CAN", "locale": "Ohio 1"}]
+    df = rows_df(spark, rows)
+    found = {r["state"]: (r["sightings_count"], r["approx_median_seconds"]) for r in reports.approx_region_stats(df).collect()}
+    assert found["Iowa"] == (1, 0.0)
+    for state in ("Ohio", "Utah"):
+        assert found[state][0] == 999 and 497**2 <= found[state][1] <= 501**2
+    places = {r["country_code"]: (r["rows"], r["approx_distinct_locales"]) for r in reports.approx_distinct_locales(df).collect()}
+    assert places["CAN"] == (1, 1) and places["USA"][0] == 1_999 and abs(places["USA"][1] - 307) <= 15
