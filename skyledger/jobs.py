@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import itemsets as fim
-from skyledger.plans import activity, areas, clustering, events, history, incremental, mining, quality, reports, shapes, star, stored, text, warehouse
+from skyledger.plans import activity, areas, clustering, events, exports, history, incremental, lateness, mining, quality, repairs, reports, shapes, star, stored, text, warehouse
 from skyledger.plans import upserts as quality_jobs
 from skyledger.session import checkpoint_root, run_folder
 from skyledger.sources import warehouse as wh_io
@@ -81,6 +81,11 @@ def star_key_check(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return warehouse.star_key_check(spark, out)
 
 
+def reject_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected sightings made complete from the rest of the feed, and loaded into the star."""
+    return repairs.recover_rejects(spark, read_sightings(spark, data_dir), out_dir or run_folder(spark, "reject_recovery"))
+
+
 def warehouse_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the star and run all reports on its stored tables alone; one row per figure."""
     with replacing(spark, out_dir or run_folder(spark, "warehouse_reports")) as out:
@@ -191,6 +196,11 @@ def reporting_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reporting_lag_by_year(_loaded(spark, data_dir))
 
 
+def late_report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that each year of sightings will have once the late ones are in."""
+    return lateness.late_report_projection(read_sightings(spark, data_dir))
+
+
 def approx_distinct_locales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct place names per country."""
     return reports.approx_distinct_locales(_loaded(spark, data_dir))
@@ -261,6 +271,11 @@ def clean_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         return spark.read.parquet(f"{out}/staging")
 
 
+def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned reports as comma-separated files, read back from them."""
+    return exports.export_reports(spark, clean_feed(spark, data_dir), out_dir or run_folder(spark, "csv_export"))
+
+
 def calendar_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose supplied calendar fields disagree with the sighting time."""
     return quality.calendar_consistency(read_sightings(spark, data_dir))
