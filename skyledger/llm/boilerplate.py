@@ -4,7 +4,8 @@ Each line gets a HyperLogLog sketch of the sites that have it; sketches merge in
 aggregation, so a line that a third of all documents share costs one small sketch per
 task.  Where the estimate is too close to the limit to decide, sites are counted
 exactly.  A recurring line stays where it comes first, by document key and position,
-and goes everywhere else, so no content is lost.
+and goes everywhere else, so no content is lost.  Occurrences of the most common lines are
+never brought together in one task.
 
 Lines are compared in lower case with runs of white space as one blank.  Short lines
 recur by chance and always stay.  Long lines don't, so those count by the documents that
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.hot_keys import join_counted
+
 #: A line on so many sites is boilerplate.
 SITES = 3
 
@@ -86,14 +89,16 @@ def remove_boilerplate(
         F.count("*").alias("n"),
     )
     # A line can't be on more sites than it has occurrences.
-    spread = spread.where(F.col("n") >= sites).select("line", "first", F.hll_sketch_estimate("sketch").alias("sites"))
+    spread = spread.where(F.col("n") >= sites).select("line", "first", "n", F.hll_sketch_estimate("sketch").alias("sites"))
     spread = spread.where(F.col("sites") >= sites * (1 - UNSURE)).checkpoint()
+    total = spread.agg(F.sum("n")).first()[0] or 0
     near = spread.where(F.col("sites") <= sites * (1 + UNSURE))
-    exact = lines.where("site IS NOT NULL").join(near.select("line"), "line", "left_semi")
-    exact = exact.select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("exactly")).where(F.col("exactly") >= sites)
+    exact = join_counted(lines.where("site IS NOT NULL").select("line", "site"), near.select("line", "n"), "line", total)
+    exact = exact.distinct().groupBy("line").agg(F.count("*").alias("exactly")).where(F.col("exactly") >= sites)
     recurring = spread.where(F.col("sites") > sites * (1 + UNSURE)).unionAll(near.join(exact.select("line"), "line", "left_semi"))
+    recurring = recurring.select("line", "first", "n").checkpoint()
     first = (F.col("row") == F.col("first.row")) & (F.col("place") == F.col("first.place"))
-    gone = lines.select("line", "row", "place").join(recurring.select("line", "first"), "line").where(~first)
+    gone = join_counted(lines.select("line", "row", "place"), recurring, "line", total).where(~first)
     gone = gone.groupBy("row").agg(F.collect_set("place").alias("places"))
 
     split = F.split(text_, "\n")

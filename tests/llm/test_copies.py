@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from skyledger.llm import boilerplate, near_duplicates, vector_graph
+from skyledger.llm import boilerplate, hot_keys, near_duplicates, vector_graph
 from skyledger.llm.components import components
 
 
@@ -171,3 +171,12 @@ def test_centres_of_unrelated_vectors_stay_apart(common):
     x = vector_graph.unit(np.sqrt(common) * shared + np.sqrt(1 - common) * np.vstack([own, near]))
     kept = vector_graph._apart(x)
     assert len(kept) > 20 and (x[60:] @ kept.T > 0.93).sum(axis=1).max() == 1
+
+
+def test_common_and_rare_keys_are_joined_alike(spark):
+    rows = spark.range(400).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id < 310 THEN NULL ELSE id % 30 END AS k", "id")
+    keys = rows.where("k <> 7").groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("least")).checkpoint()
+    plain = sorted(map(tuple, rows.join(keys.drop("n"), "k").collect()))
+    # With 20,000 rows in all a key is common from 21 rows on: here only key 0.
+    for total in (0, 20_000, 10**9):
+        assert sorted(map(tuple, hot_keys.join_counted(rows, keys, "k", total).collect())) == plain
