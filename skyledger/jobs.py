@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import itemsets as fim
-from skyledger.plans import activity, areas, clustering, events, exports, history, incremental, lateness, mining, quality, repairs, reports, shapes, star, stored, text, warehouse
+from skyledger.plans import activity, areas, clustering, durations, events, exports, history, incremental, lateness, mining, quality, repairs, reports, shapes, star, stored, text, warehouse
 from skyledger.plans import upserts as quality_jobs
 from skyledger.session import checkpoint_root, run_folder
 from skyledger.sources import warehouse as wh_io
@@ -201,6 +201,11 @@ def late_report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_report_projection(read_sightings(spark, data_dir))
 
 
+def duration_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose duration is missing or at odds with the witness's words, and the repaired one."""
+    return durations.duration_repairs(read_sightings(spark, data_dir))
+
+
 def approx_distinct_locales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct place names per country."""
     return reports.approx_distinct_locales(_loaded(spark, data_dir))
