@@ -3,16 +3,17 @@
 An elbow sweep fits ten starts for each of nine values of k.  Fitting them one
 after another would read the data once per iteration per model; here every pass
 over the cached features serves all models that are still running.  Each task
-scores its rows against every model's centres with NumPy and returns only
-per-cluster sums, counts and squared errors, which a small aggregation combines;
-only centres and those sums reach the driver.
+keeps rows that are close to each other together, assigns whole blocks of them to
+every model's centres with NumPy where all their rows have the same nearest one, and
+returns only per-cluster sums, counts and squared errors, which a small aggregation
+combines; only centres and those sums reach the driver.
 
 * Starts are k-means++: each new centre is a row drawn with probability
-  proportional to its squared distance from the centres chosen so far.  Every
-  row gets the key log(u) / weight for a uniform u; the row with the largest
-  key is an exact weighted draw (Efraimidis and Spirakis, 2006).  Each task
-  keeps its best row per model and a ``max_by`` aggregation picks the winner,
-  so the driver receives one row per model, whatever the number of tasks.
+  proportional to its squared distance from the centres chosen so far.  With the key
+  log(u) / weight for a uniform u, the largest key is an exact weighted draw (Efraimidis
+  and Spirakis, 2006).  Each task keeps its best row per model and a ``max_by``
+  aggregation picks the winner, so the driver receives one row per model, whatever the
+  number of tasks.
 * Iterations are Lloyd's.  A model stops when its centres are the means of their rows
   up to rounding, so every row is nearest its own centre; or after ``max_iter`` passes.
 """
@@ -32,6 +33,9 @@ from pyspark.sql import functions as F
 # Centres that move less than this between passes moved by rounding only.
 ROUNDING = 1e-10
 
+# Rows that a task orders and assigns together, and rows (or blocks) in a block.
+CHUNK_ROWS, FAN_OUT = 1 << 19, 8
+
 
 @dataclass
 class KMeansModel:
@@ -53,50 +57,141 @@ class KMeansModel:
 
 def _task_helpers():
     """Helpers used inside tasks.  They are created per step so that the task
-    closures carry them by value and executors need only NumPy and pandas."""
+    closures carry them by value and executors need only NumPy and pandas.
+
+    Coordinates are held as features x rows: a few long arrays are much faster than many
+    short ones."""
 
     def sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-        # Squared Euclidean distances, rows x centres, by explicit differences.
-        total = np.zeros((len(x), len(c)))
-        for i in range(x.shape[1]):
-            diff = np.subtract.outer(x[:, i], c[:, i])
-            diff *= diff
-            total += diff
+        # Squared Euclidean distances, centres x rows, by explicit differences.
+        total = np.zeros((len(c), x.shape[1]))
+        for values, centres in zip(x, c.T):
+            for row, v in zip(total, centres):
+                diff = values - v
+                diff *= diff
+                row += diff
         return total
 
-    def batches(it, cols):
+    def nearest(dist: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Index of each row's nearest centre (ties to the lowest) and its distance.
+        index, least = np.zeros(dist.shape[1], dtype=np.intp), dist[0].copy()
+        for j, row in enumerate(dist[1:], 1):
+            np.copyto(index, j, where=row < least)
+            np.minimum(least, row, out=least)
+        return index, least
+
+    def chunks(it, cols):
+        # The rows in arrays of exactly CHUNK_ROWS, but for the last.
+        held, n = [], 0
         for pdf in it:
-            if len(pdf):
-                yield pdf[cols].to_numpy(dtype=np.float64)
+            x = pdf[cols].to_numpy(dtype=np.float64).T
+            while n + x.shape[1] >= CHUNK_ROWS:
+                yield np.concatenate([*held, x[:, : CHUNK_ROWS - n]], axis=1)
+                x, held, n = x[:, CHUNK_ROWS - n :], [], 0
+            held.append(x)
+            n += x.shape[1]
+        if n:
+            yield np.concatenate(held, axis=1)
+
+    def nested_blocks(x):
+        # Blocks of blocks, blocks of rows, and rows: count, mean, radius and the squared
+        # distances of their rows from the mean.
+        n = x.shape[1]
+        levels = [(np.ones(n), x, np.zeros(n), np.zeros(n))]
+        while n > FAN_OUT:
+            count, mean, radius, spread = levels[-1]
+            starts = np.arange(0, n, FAN_OUT)
+            total = np.add.reduceat(count, starts)
+            centre = np.add.reduceat(mean * count, starts, axis=1) / total
+            apart = ((mean - np.repeat(centre, FAN_OUT, axis=1)[:, :n]) ** 2).sum(axis=0)
+            radius = np.maximum.reduceat(np.sqrt(apart) + radius, starts)
+            levels.append((total, centre, radius, np.add.reduceat(spread + count * apart, starts)))
+            n = len(starts)
+        return levels[::-1]
+
+    def assigned(levels, c):
+        # Every row once, in blocks as large as have one nearest centre: the number of rows in
+        # a full block of the level, the blocks' places, counts, means, nearest centres, and
+        # squared distances summed over their rows.
+        between = np.sqrt(((c[:, None] - c) ** 2).sum(axis=-1))
+        blocks = np.arange(len(levels[0][0]))
+        for depth, (count, mean, radius, spread) in enumerate(levels, 1):
+            blocks = blocks[blocks < len(count)]
+            at = mean.take(blocks, axis=1)
+            dist = sq_dist(at, c)
+            a, least = nearest(dist)
+            below = blocks[:0]
+            if depth < len(levels):
+                # Whole if no row of the block can be nearer another centre.
+                reach, whole = 2 * radius[blocks], np.ones(len(blocks), dtype=bool)
+                for row, to_centre in zip(dist, between):
+                    whole &= row - least >= reach * to_centre.take(a)
+                below, blocks = blocks[~whole], blocks[whole]
+                at, a, least = at[:, whole], a[whole], least[whole]
+            n = count[blocks]
+            yield FAN_OUT ** (len(levels) - depth), blocks, n, at, a, spread[blocks] + n * least
+            blocks = (below[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
+
+    return sq_dist, nearest, chunks, nested_blocks, assigned
+
+
+def _neighbours_together(cols):
+    """Per task: the same rows, ordered so that every aligned run of ``FAN_OUT`` rows, of
+    ``FAN_OUT`` such runs, and so on holds rows close to each other (a k-d tree)."""
+    _, _, _chunks, *_ = _task_helpers()
+
+    def run(it):
+        for x in _chunks(it, cols):
+            x = np.ascontiguousarray(x.T)
+            todo = [(0, len(x))]
+            while todo:
+                start, end = todo.pop()
+                if end - start > FAN_OUT:
+                    part = x[start:end]
+                    half = FAN_OUT << ((end - start - 1) // FAN_OUT).bit_length() - 1
+                    widest = np.argmax(part.max(axis=0) - part.min(axis=0))
+                    x[start:end] = part[np.argpartition(part[:, widest], half)]
+                    todo += [(start, start + half), (start + half, end)]
+            yield pd.DataFrame(x, columns=cols)
 
-    return sq_dist, batches
+    return run
 
 
 def _seeding_step(cols, models, chosen, round_no):
-    """Per task: for each model, its row with the largest sampling key."""
+    """Per task: for each model, its row with the largest sampling key.
+
+    The largest key of many rows is distributed as one key for their total weight, so a task
+    draws one key per chunk, then a block by its weight, and then a row of the block."""
     d = len(cols)
-    _sq_dist, _batches = _task_helpers()
+    _sq_dist, _, _chunks, _nested_blocks, _assigned = _task_helpers()
+
+    def draw(rng, weights):
+        upto = np.cumsum(weights)
+        return min(int(np.searchsorted(upto, rng.random() * upto[-1], side="right")), len(upto) - 1)
 
     def run(it):
         pid = TaskContext.get().partitionId()
         best = {m: (-np.inf, None) for m in models}
         rngs = {m: np.random.default_rng([seed, round_no, pid]) for m, seed in models.items()}
-        for x in _batches(it, cols):
-            for m in models:
+        for x in _chunks(it, cols):
+            levels = _nested_blocks(x)
+            for m, rng in rngs.items():
+                start, size, total = 0, x.shape[1], float(x.shape[1])
                 if chosen[m]:
-                    w = _sq_dist(x, np.asarray(chosen[m])).min(axis=1)
-                else:
-                    w = np.ones(len(x))
-                u = rngs[m].random(len(x))
-                live = w > 0
-                if not live.any():
-                    continue
-                keys = np.full(len(x), -np.inf)
-                # log(u) is negative; dividing by a larger weight brings it closer to 0.
-                keys[live] = np.log(np.maximum(u[live], np.finfo(float).tiny)) / w[live]
-                i = int(keys.argmax())
-                if keys[i] > best[m][0]:
-                    best[m] = (float(keys[i]), x[i])
+                    found = [(size, blocks, weights) for size, blocks, _, _, _, weights in _assigned(levels, np.asarray(chosen[m]))]
+                    weights = np.concatenate([w for *_, w in found])
+                    total = float(weights.sum())
+                    if total > 0:
+                        i = draw(rng, weights)
+                        size = np.repeat([size for size, *_ in found], [len(w) for *_, w in found])[i]
+                        start = np.concatenate([blocks for _, blocks, _ in found])[i] * size
+                rows = x[:, start : start + size]
+                w = _sq_dist(rows, np.asarray(chosen[m])).min(axis=0) if chosen[m] else np.ones(size)
+                if total > 0 and w.any():
+                    # log(u) is negative; dividing by a larger weight brings it closer to 0.
+                    key = np.log(max(rng.random(), np.finfo(float).tiny)) / total
+                    if key > best[m][0]:
+                        best[m] = (float(key), rows[:, draw(rng, w)])
         rows = [[m, key, *row.tolist()] for m, (key, row) in best.items() if row is not None]
         yield pd.DataFrame(rows, columns=["model", "key", *[f"x{i}" for i in range(d)]])
 
@@ -107,16 +202,16 @@ def _lloyd_step(cols, current):
     """Per task: per (model, cluster) counts, coordinate sums and squared errors
     under the current centres."""
     d = len(cols)
-    _sq_dist, _batches = _task_helpers()
+    _, _, _chunks, _nested_blocks, _assigned = _task_helpers()
 
     def run(it):
         acc = {m: np.zeros((len(c), d + 2)) for m, c in current.items()}
-        for x in _batches(it, cols):
+        for x in _chunks(it, cols):
+            levels = _nested_blocks(x)
             for m, c in current.items():
-                dist = _sq_dist(x, c)
-                a = dist.argmin(axis=1)
-                values = [np.ones(len(x)), *x.T, dist[np.arange(len(x)), a]]
-                acc[m] += np.stack([np.bincount(a, weights=v, minlength=len(c)) for v in values], axis=1)
+                for _, _, n, mean, a, errors in _assigned(levels, c):
+                    values = [n, *(mean * n), errors]
+                    acc[m] += np.stack([np.bincount(a, weights=v, minlength=len(c)) for v in values], axis=1)
         rows = [[m, j, int(sums[0]), *sums[1:].tolist()] for m, clusters in acc.items() for j, sums in enumerate(clusters)]
         yield pd.DataFrame(rows, columns=["model", "cluster", "count", *[f"s{i}" for i in range(d)], "sse"])
 
@@ -132,17 +227,16 @@ def fit_many(
 ) -> list[KMeansModel]:
     """Fit one k-means model per ``(k, seed)`` in ``specs`` over ``points[cols]``.
 
-    The features are cached once (a small input is repartitioned to the default
-    parallelism, so that it uses every core).
+    The features are shuffled and cached once, so that each task has a region of its own
+    (and a small input uses every core).
     """
     cols = list(cols)
     d = len(cols)
     spark = points.sparkSession
     data = points.select(*[F.col(c).cast("double").alias(c) for c in cols])
     parts = partitions or spark.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parts:
-        data = data.repartition(parts)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    regions = data.repartitionByRange(max(parts, data.rdd.getNumPartitions()), *cols).sortWithinPartitions(*cols[1:], cols[0])
+    data = regions.mapInPandas(_neighbours_together(cols), data.schema).persist(StorageLevel.MEMORY_AND_DISK)
     n = data.count()
     models = [KMeansModel(i, k, seed) for i, (k, seed) in enumerate(specs)]
     if n == 0:
@@ -225,14 +319,14 @@ def contingency(points: DataFrame, cols: Sequence[str], models: Sequence[KMeansM
     cols, ks = list(cols), [m.k for m in models]
     centres, offsets = [m.centres for m in models], np.cumsum([0, *ks])
     total = int(offsets[-1])
-    sq_dist, batches = _task_helpers()
+    sq_dist, nearest, *_ = _task_helpers()
 
     def count(it):
         shared = np.zeros((total, total), dtype=np.int64)
-        for x in batches(it, cols):
-            member = np.zeros((len(x), total))
+        for pdf in it:
+            x, member = pdf[cols].to_numpy(dtype=np.float64).T, np.zeros((len(pdf), total))
             for c, offset in zip(centres, offsets):
-                member[np.arange(len(x)), offset + sq_dist(x, c).argmin(axis=1)] = 1
+                member[np.arange(len(pdf)), offset + nearest(sq_dist(x, c))[0]] = 1
             shared += (member.T @ member).astype(np.int64)
         yield pd.DataFrame({"cluster": range(total), "shared": shared.tolist()})
 

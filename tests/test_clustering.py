@@ -126,3 +126,25 @@ def test_centres_in_degrees_and_shapes_of_each_cluster(spark):
     assert [(r["latitude"], r["longitude"], r["log_duration"]) for r in found] == [pytest.approx(c) for c in expected]
     mix = [(r["ufo_shape"], r["sightings_count"], r["share"]) for r in run.shape_mix().collect()]
     assert sorted(mix) == [("cone", 2, 0.5), ("disk", 2, 0.5), *[("light", 4, 1.0)] * 4]
+
+
+def test_close_rows_are_assigned_in_blocks_with_the_sums_of_single_rows():
+    import pandas as pd
+
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(size=(20_001, 3)), np.ones((500, 3))])
+    cols = ["a", "b", "c"]
+    ordered = pd.concat(km._neighbours_together(cols)(iter([pd.DataFrame(x[:7_000], columns=cols), pd.DataFrame(x[7_000:], columns=cols)])))
+    assert np.array_equal(np.sort(ordered.to_numpy(), axis=0), np.sort(x, axis=0))
+
+    centres = x[:7]
+    nearest = ((x[:, None] - centres) ** 2).sum(-1)
+    sums = next(km._lloyd_step(cols, {1: centres})(iter([ordered])))
+    for j, r in sums.iterrows():
+        own = nearest.argmin(1) == j
+        assert r["count"] == own.sum()
+        assert [r["s0"], r["s1"], r["s2"], r["sse"]] == pytest.approx([*x[own].sum(0), nearest[own, j].sum()])
+
+    *_, nested_blocks, assigned = km._task_helpers()
+    blocks = [n for _, _, n, *_ in assigned(nested_blocks(ordered.to_numpy().T), centres)]
+    assert sum(n.sum() for n in blocks) == len(x) and sum(map(len, blocks)) < len(x) / 2
