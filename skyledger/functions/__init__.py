@@ -11,6 +11,7 @@ from skyledger.functions.calendar import (
     time_of_day,
 )
 from skyledger.functions.numeric import log_duration, round_half_even, to_minutes
+from skyledger.functions.once import computed_once
 from skyledger.functions.text import STOP_WORDS, clean_text, title_case, tokenize
 
 __all__ = [
@@ -18,6 +19,7 @@ __all__ = [
     "MONTH_NAMES",
     "STOP_WORDS",
     "clean_text",
+    "computed_once",
     "duration_category",
     "expected_season",
     "hour_category",

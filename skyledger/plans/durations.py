@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import computed_once
 from skyledger.functions.wording import STATED_DURATION, UNIT_SECONDS, stated_seconds
 from skyledger.plans.quality import latest_per_report
 
@@ -35,16 +36,22 @@ def repair_durations(rows: DataFrame, times: float = TIMES) -> DataFrame:
     """``rows`` with the middle of the stated duration where the number is missing or wrong.
 
     Numbers stay as they are where the words name no duration."""
-    stated = stated_seconds(WORDING)
-    return rows.withColumn(SECONDS, F.when(_problem(stated, times).isNotNull(), _middle(stated)).otherwise(F.col(SECONDS)))
+    def repaired(stated: Column) -> Column:
+        return F.when(_problem(stated, times).isNotNull(), _middle(stated)).otherwise(F.col(SECONDS))
+
+    return rows.withColumn(SECONDS, computed_once(stated_seconds(WORDING), repaired))
 
 
 def duration_repairs(staging: DataFrame, times: float = TIMES) -> DataFrame:
     """The reports whose latest delivery needs a repair: the problem, both durations, and the repaired one."""
     latest = latest_per_report(staging.select("report_id", "received_at", SECONDS, WORDING))
-    found = latest.withColumn("stated", stated_seconds(WORDING)).withColumn("problem", _problem(F.col("stated"), times))
-    return found.where("problem IS NOT NULL").select(
-        "report_id", "problem", SECONDS, WORDING, _middle(F.col("stated")).alias("repaired_seconds")
+
+    def repair(stated: Column) -> Column:
+        return F.struct(_problem(stated, times).alias("problem"), _middle(stated).alias("seconds"))
+
+    found = latest.withColumn("repair", computed_once(stated_seconds(WORDING), repair))
+    return found.where("repair.problem IS NOT NULL").select(
+        "report_id", "repair.problem", SECONDS, WORDING, F.col("repair.seconds").alias("repaired_seconds")
     )
 
 

@@ -81,3 +81,9 @@ def test_the_latest_delivery_counts(spark):
     ]
     assert durations.duration_repairs(rows_df(spark, rows)).count() == 0
     assert durations.duration_repairs(rows_df(spark, [])).count() == 0
+
+
+def test_each_wording_is_matched_few_times(reports):
+    plan = durations.duration_repairs(reports)._jdf.queryExecution().optimizedPlan().toString()
+    # Three groups for the filter, and three for each column of the few repaired reports.
+    assert plan.count("regexp_extract(") <= 9
