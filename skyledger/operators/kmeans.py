@@ -5,8 +5,8 @@ after another would read the data once per iteration per model; here every pass
 over the cached features serves all models that are still running.  Each task
 keeps rows that are close to each other together, assigns whole blocks of them to
 every model's centres with NumPy where all their rows have the same nearest one, and
-returns only per-cluster sums, counts and squared errors, which a small aggregation
-combines; only centres and those sums reach the driver.
+returns per-cluster sums, counts and squared errors, and the few rows near the borders
+between clusters; only centres and sums reach the driver.
 
 * Starts are k-means++: each new centre is a row drawn with probability
   proportional to its squared distance from the centres chosen so far.  With the key
@@ -15,7 +15,11 @@ combines; only centres and those sums reach the driver.
   aggregation picks the winner, so the driver receives one row per model, whatever the
   number of tasks.
 * Iterations are Lloyd's.  A model stops when its centres are the means of their rows
-  up to rounding, so every row is nearest its own centre; or after ``max_iter`` passes.
+  up to rounding, so every row is nearest its own centre; or after ``max_iter`` iterations.
+* Most rows can't change their centre while the centres move little.  One pass finds their
+  sums, and one task per model iterates over the other rows alone, until a centre has moved
+  too far.  Where these are too many, close ones are merged at first; the centres found so
+  are only a better start, and the result comes from iterations over all rows as they are.
 """
 
 from __future__ import annotations
@@ -36,6 +40,11 @@ ROUNDING = 1e-10
 # Rows that a task orders and assigns together, and rows (or blocks) in a block.
 CHUNK_ROWS, FAN_OUT = 1 << 19, 8
 
+# About how many rows one task iterates over for a model, and passes over the data after which
+# centres go only as far in a pass as no rows need merging.  If some still do after four times
+# as many, a pass is one plain iteration.
+LOOSE_ROWS, MERGING_PASSES = 1 << 16, 10
+
 
 @dataclass
 class KMeansModel:
@@ -109,10 +118,11 @@ def _task_helpers():
             n = len(starts)
         return levels[::-1]
 
-    def assigned(levels, c):
+    def assigned(levels, c, drift=0.0):
         # Every row once, in blocks as large as have one nearest centre: the number of rows in
         # a full block of the level, the blocks' places, counts, means, nearest centres, and
-        # squared distances summed over their rows.
+        # squared distances summed over their rows.  With a drift, the blocks keep their centre
+        # while no centre moves further than that, and last come the single rows that may not.
         between = np.sqrt(((c[:, None] - c) ** 2).sum(axis=-1))
         blocks = np.arange(len(levels[0][0]))
         for depth, (count, mean, radius, spread) in enumerate(levels, 1):
@@ -121,18 +131,30 @@ def _task_helpers():
             dist = sq_dist(at, c)
             a, least = nearest(dist)
             below = blocks[:0]
-            if depth < len(levels):
+            if depth < len(levels) or drift:
                 # Whole if no row of the block can be nearer another centre.
                 reach, whole = 2 * radius[blocks], np.ones(len(blocks), dtype=bool)
-                for row, to_centre in zip(dist, between):
-                    whole &= row - least >= reach * to_centre.take(a)
+                for j, (row, to_centre) in enumerate(zip(dist, between)):
+                    gap = row - least - reach * to_centre.take(a)
+                    if drift:
+                        whole &= (gap >= 2 * drift * (np.sqrt(row) + np.sqrt(least) + reach)) | (a == j)
+                    else:
+                        whole &= gap >= 0
                 below, blocks = blocks[~whole], blocks[whole]
+                if depth == len(levels):
+                    loose = 1, below, count[below], at[:, ~whole], a[~whole], least[~whole]
                 at, a, least = at[:, whole], a[whole], least[whole]
             n = count[blocks]
             yield FAN_OUT ** (len(levels) - depth), blocks, n, at, a, spread[blocks] + n * least
             blocks = (below[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
+        if drift:
+            yield loose
+
+    def totals(a, n, mean, errors, k):
+        # Per cluster: counts, coordinate sums and squared errors.
+        return np.stack([np.bincount(a, weights=v, minlength=k) for v in [n, *(mean * n), errors]], axis=1).astype(float)
 
-    return sq_dist, nearest, chunks, nested_blocks, assigned
+    return sq_dist, nearest, chunks, totals, nested_blocks, assigned
 
 
 def _neighbours_together(cols):
@@ -163,7 +185,7 @@ def _seeding_step(cols, models, chosen, round_no):
     The largest key of many rows is distributed as one key for their total weight, so a task
     draws one key per chunk, then a block by its weight, and then a row of the block."""
     d = len(cols)
-    _sq_dist, _, _chunks, _nested_blocks, _assigned = _task_helpers()
+    _sq_dist, _, _chunks, _, _nested_blocks, _assigned = _task_helpers()
 
     def draw(rng, weights):
         upto = np.cumsum(weights)
@@ -198,22 +220,96 @@ def _seeding_step(cols, models, chosen, round_no):
     return run
 
 
-def _lloyd_step(cols, current):
+def _merged_rows(places: np.ndarray, x: np.ndarray, most: int) -> tuple[np.ndarray, bool]:
+    """The rows ``x`` as counts, means and squared distances from the means, and whether these
+    say the same as the rows.  Of more than ``most`` rows, copies are merged, and if that isn't
+    enough, rows whose ``places`` in the order of neighbours are close."""
+
+    def merged(groups, x):
+        starts = np.flatnonzero(np.diff(groups, prepend=-1))
+        n = np.diff(starts, append=len(groups))
+        # The mean as a distance from the first row, so that copies keep their exact position.
+        first = x[:, starts]
+        mean = first + np.add.reduceat(x - np.repeat(first, n, axis=1), starts, axis=1) / n
+        apart = ((x - np.repeat(mean, n, axis=1)) ** 2).sum(axis=0)
+        return np.stack([n, *mean, np.add.reduceat(apart, starts)])
+
+    if len(places) <= most:
+        return np.stack([np.ones(len(places)), *x, np.zeros(len(places))]), True
+    order = np.lexsort(x)
+    copies = np.cumsum((np.diff(x[:, order], axis=1, prepend=np.nan) != 0).any(axis=0))
+    if copies[-1] <= most:
+        return merged(copies, x[:, order]), True
+    while np.count_nonzero(np.diff(places)) >= most:
+        places = places // FAN_OUT
+    return merged(places, x), False
+
+
+def _lloyd_step(cols, current, drifts=None, most=0):
     """Per task: per (model, cluster) counts, coordinate sums and squared errors
-    under the current centres."""
+    under the current centres.
+
+    With a model's drift, these are of the rows that keep their centre while no centre moves
+    further than that.  The line of the first cluster holds the other ones, or what they were
+    merged into if a chunk has more than ``most``."""
     d = len(cols)
-    _, _, _chunks, _nested_blocks, _assigned = _task_helpers()
+    drifts = drifts or dict.fromkeys(current, 0.0)
+    _, _, _chunks, _totals, _nested_blocks, _assigned = _task_helpers()
+    merged_rows = _merged_rows
 
     def run(it):
         acc = {m: np.zeros((len(c), d + 2)) for m, c in current.items()}
+        loose, exact = {m: [np.zeros((d + 2, 0))] for m in current}, dict.fromkeys(current, True)
         for x in _chunks(it, cols):
             levels = _nested_blocks(x)
             for m, c in current.items():
-                for _, _, n, mean, a, errors in _assigned(levels, c):
-                    values = [n, *(mean * n), errors]
-                    acc[m] += np.stack([np.bincount(a, weights=v, minlength=len(c)) for v in values], axis=1)
-        rows = [[m, j, int(sums[0]), *sums[1:].tolist()] for m, clusters in acc.items() for j, sums in enumerate(clusters)]
-        yield pd.DataFrame(rows, columns=["model", "cluster", "count", *[f"s{i}" for i in range(d)], "sse"])
+                if np.isinf(drifts[m]):
+                    # Any row may change its centre: blocks stand for all of them.
+                    count, mean, _, spread = [level for level in levels if len(level[0]) <= max(most, FAN_OUT)][-1]
+                    rows, same = np.stack([count, *mean, spread]), len(count) == x.shape[1]
+                else:
+                    found = list(_assigned(levels, c, drifts[m]))
+                    rows, same = merged_rows(found[-1][1], found[-1][3], most) if drifts[m] else (loose[m][0], True)
+                    for _, _, n, mean, a, errors in found[:-1] if drifts[m] else found:
+                        acc[m] += _totals(a, n, mean, errors, len(c))
+                loose[m].append(rows)
+                exact[m] &= same
+        rows = [
+            [m, j, int(sums[0]), *sums[1:].tolist(), exact[m], None if j else np.concatenate(loose[m], axis=1).tobytes()]
+            for m, clusters in acc.items()
+            for j, sums in enumerate(clusters)
+        ]
+        yield pd.DataFrame(rows, columns=["model", "cluster", "count", *[f"s{i}" for i in range(d)], "sse", "exact", "loose"])
+
+    return run
+
+
+def _settling_step(d, current, drifts, max_iter):
+    """Per model: Lloyd's iterations over what ``_lloyd_step`` found, until the centres are the
+    means of their rows or one has moved further than the drift."""
+    _sq_dist, _nearest, _, _totals, *_ = _task_helpers()
+
+    def run(pdf):
+        m = int(pdf["model"].iloc[0])
+        start, k = current[m], len(current[m])
+        fixed = pdf.groupby("cluster")[["count", *[f"s{i}" for i in range(d)], "sse"]].sum().sort_index().to_numpy(dtype=float)
+        n, *x, spread = np.concatenate([np.frombuffer(b).reshape(d + 2, -1) for b in pdf["loose"].dropna()], axis=1)
+        x, new = np.stack(x), start
+        for used in range(1, max_iter + 1):
+            c = new
+            a, least = _nearest(_sq_dist(x, c))
+            sums = fixed + _totals(a, n, x, spread + n * least, k)
+            # The fixed rows' squared errors are from the first centres; this brings them to ``c``.
+            step = start - c
+            sums[:, -1] += 2 * (step * (fixed[:, 1:-1] - fixed[:, :1] * start)).sum(axis=1) + fixed[:, 0] * (step**2).sum(axis=1)
+            sums[:, -1] = np.maximum(sums[:, -1], 0)
+            new = np.where(sums[:, :1] > 0, sums[:, 1:-1] / np.maximum(sums[:, :1], 1), c)
+            settled = bool(np.abs(new - c).max() <= ROUNDING)
+            moved = float(np.sqrt(((new - start) ** 2).sum(axis=1)).max())
+            if settled or moved > drifts[m]:
+                break
+        yielded = [m, bool(pdf["exact"].all()), settled, used, moved, c.ravel().tolist(), new.ravel().tolist(), sums.ravel().tolist()]
+        return pd.DataFrame([yielded], columns=["model", "exact", "settled", "used", "moved", "centres", "next", "sums"])
 
     return run
 
@@ -266,39 +362,49 @@ def fit_many(
     lloyd_schema = (
         "model int, cluster int, count long, "
         + ", ".join(f"s{i} double" for i in range(d))
-        + ", sse double"
+        + ", sse double, exact boolean, loose binary"
     )
+    settled_schema = (
+        "model int, exact boolean, settled boolean, used int, moved double, "
+        "centres array<double>, next array<double>, sums array<double>"
+    )
+    # A partition has one chunk or more.
+    most = LOOSE_ROWS // max(data.rdd.getNumPartitions(), n // CHUNK_ROWS)
     current = {m.model_id: np.asarray(chosen[m.model_id], dtype=np.float64) for m in models}
+    drifts, exact_up_to = dict.fromkeys(current, np.inf), dict.fromkeys(current, np.inf)
     running = {m.model_id: m for m in models}
-    for it in range(max_iter):
-        if not running:
-            break
-        step = _lloyd_step(cols, {i: current[i] for i in running})
+    passes = 0
+    while running:
+        passes += 1
+        centres, limits = {i: current[i] for i in running}, {i: drifts[i] for i in running}
         stats = (
-            data.mapInPandas(step, lloyd_schema)
-            .groupBy("model", "cluster")
-            .agg(*[F.sum(c).alias(c) for c in ["count", *[f"s{i}" for i in range(d)], "sse"]])
+            data.mapInPandas(_lloyd_step(cols, centres, limits, most), lloyd_schema)
+            .repartition(len(running), "model")
+            .groupBy("model")
+            .applyInPandas(_settling_step(d, centres, limits, max_iter), settled_schema)
             .collect()
         )
-        per_model: dict[int, dict] = {}
         for r in stats:
-            per_model.setdefault(r["model"], {})[r["cluster"]] = r
-        for mid in list(running):
+            mid = r["model"]
             m = running[mid]
-            rows = per_model[mid]
-            c = current[mid]
-            counts = np.array([rows[j]["count"] for j in range(m.k)], dtype=np.int64)
-            sums = np.array([[rows[j][f"s{i}"] for i in range(d)] for j in range(m.k)])
-            sse = np.array([rows[j]["sse"] for j in range(m.k)])
-            m.iterations = it + 1
-            new = c.copy()
-            filled = counts > 0
-            new[filled] = sums[filled] / counts[filled][:, None]
-            m.centres, m.sizes, m.sse = c, counts, sse
-            current[mid] = new
-            if np.abs(new - c).max() <= ROUNDING:
-                m.converged = True
-                del running[mid]
+            sums = np.reshape(r["sums"], (m.k, d + 2))
+            current[mid] = np.reshape(r["next"], (m.k, d))
+            if r["exact"]:
+                m.iterations += r["used"]
+                m.centres, m.sizes, m.sse = np.reshape(r["centres"], (m.k, d)), sums[:, 0].astype(np.int64), sums[:, -1]
+                m.converged = r["settled"]
+                if m.converged or m.iterations >= max_iter:
+                    del running[mid]
+                reach = 2 * r["moved"] if drifts[mid] else 0.0
+            else:
+                exact_up_to[mid] = min(exact_up_to[mid], drifts[mid] / 2)
+                reach = 2 * r["moved"]
+                if r["moved"] <= drifts[mid]:
+                    # What merging got wrong is small against the way that the centres went.
+                    reach = min(r["moved"], drifts[mid] / 2, float(np.sqrt(sums[:, -1].sum() / n)) / 32)
+                if passes >= 4 * MERGING_PASSES:
+                    reach = 0.0
+            drifts[mid] = reach if passes < MERGING_PASSES else min(reach, exact_up_to[mid])
     data.unpersist()
     return models
 

@@ -148,3 +148,51 @@ def test_close_rows_are_assigned_in_blocks_with_the_sums_of_single_rows():
     *_, nested_blocks, assigned = km._task_helpers()
     blocks = [n for _, _, n, *_ in assigned(nested_blocks(ordered.to_numpy().T), centres)]
     assert sum(n.sum() for n in blocks) == len(x) and sum(map(len, blocks)) < len(x) / 2
+
+
+@pytest.mark.parametrize("merging_passes", [10, 0])
+def test_models_settle_in_few_passes_and_keep_the_laws(spark, monkeypatch, merging_passes):
+    import pandas as pd
+
+    passes, step, cols = [], km._lloyd_step, ["a", "b", "c"]
+    monkeypatch.setattr(km, "_lloyd_step", lambda *args: passes.append(1) or step(*args))
+    monkeypatch.setattr(km, "LOOSE_ROWS", 12_000)
+    monkeypatch.setattr(km, "MERGING_PASSES", merging_passes)
+    x = np.random.default_rng(8).normal(size=(30_000, 3))
+    models = km.fit_many(spark.createDataFrame(pd.DataFrame(x, columns=cols)), cols, [(3, 1), (5, 2), (8, 3)])
+    for m in models:
+        dist = ((x[:, None] - m.centres) ** 2).sum(-1)
+        own = dist.argmin(1)
+        assert m.converged and m.sizes.tolist() == np.bincount(own).tolist()
+        assert np.allclose([x[own == j].mean(0) for j in range(m.k)], m.centres, atol=1e-9)
+        assert m.sse == pytest.approx([dist[own == j, j].sum() for j in range(m.k)])
+    if merging_passes:
+        # One pass for each iteration would be more than forty.
+        assert len(passes) <= 25
+
+
+def test_rows_kept_for_a_drift_keep_their_centre_within_it():
+    rng = np.random.default_rng(5)
+    x, drift = rng.normal(size=(3, 5_000)), 0.05
+    centres = x[:, :6].T
+    *_, nested_blocks, assigned = km._task_helpers()
+    *kept, (_, loose, *_) = assigned(nested_blocks(x), centres, drift)
+    found = np.full(x.shape[1], -1)
+    for size, blocks, _, _, nearest, _ in kept:
+        for i, a in zip(blocks, nearest):
+            found[i * size : (i + 1) * size] = a
+    assert sorted(loose) == np.flatnonzero(found < 0).tolist() and len(loose) < 2_500
+    for _ in range(20):
+        way = rng.normal(size=centres.shape)
+        moved = centres + drift * way / np.linalg.norm(way, axis=1)[:, None]
+        nearest = ((x.T[:, None] - moved) ** 2).sum(-1).argmin(1)
+        assert (nearest == found)[found >= 0].all()
+
+
+def test_merged_rows_say_whether_they_equal_the_rows():
+    x = np.repeat(np.random.default_rng(6).normal(size=(3, 40)), 5, axis=1)
+    for most, exact in ((200, True), (40, True), (39, False)):
+        (n, *mean, spread), same = km._merged_rows(np.arange(200), x, most)
+        assert same == exact and len(n) <= most and n.sum() == 200
+        assert (n * mean).sum(axis=1) == pytest.approx(x.sum(axis=1))
+        assert (spread.max() == 0) == exact
