@@ -42,17 +42,21 @@ def strip_white_space(text: str | Column) -> Column:
     return F.regexp_replace(_col(text), rf"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+\z", "")
 
 
+def _letters(text: str | Column) -> Column:
+    """Lower-cased text without anything but ASCII letters and white space."""
+    return F.regexp_replace(F.lower(F.coalesce(_col(text), F.lit(""))), f"[^a-z{WHITE_SPACE_CLASS}]", "")
+
+
 def clean_text(text: str | Column) -> Column:
     """Lower-case, delete everything but ASCII letters and white space, and fold each
     run of white space into one blank; null text gives the empty string."""
-    lowered = F.lower(F.coalesce(_col(text), F.lit("")))
-    letters = F.regexp_replace(lowered, f"[^a-z{WHITE_SPACE_CLASS}]", "")
-    return F.trim(F.regexp_replace(letters, f"[{WHITE_SPACE_CLASS}]+", " "))
+    return F.trim(F.regexp_replace(_letters(text), f"[{WHITE_SPACE_CLASS}]+", " "))
 
 
 def raw_words(text: str | Column) -> Column:
-    """Cleaned text split into words, before stop words and short words are removed."""
-    return F.split(clean_text(text), " ")
+    """Cleaned text split into words, before stop words and short words are removed; white
+    space at an end leaves an empty word there."""
+    return F.split(_letters(text), f"[{WHITE_SPACE_CLASS}]+")
 
 
 def is_content_word(word: str | Column) -> Column:
