reject_recovery: drop unwanted places early, reuse stored rejects

Symptom: reject_recovery searched the whole feed three times for rows that its load had just stored, and shuffled every way to name every known place twice.
Evidence: over 979,000 sightings, 240 of 548 MB shuffled were 1.8 million place descriptions, of which incomplete rows ask for 46,000 at most.
Fix: take the rejected rows from the star's own table after a first load, and keep only the descriptions that an incomplete row asks for before the best place is chosen.
Effect: at 1 GB of input CPU 1112 -> 927 s, shuffle 7.13 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.39 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4355 -> 3143 s, shuffle 49.77 -> 43.42 GB, spill 1.45 -> 0.00 GB, read 29.93 -> 19.86 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 914 -> 403 MB; with hot keys, at 1 GB of input CPU 1231 -> 936 s, shuffle 7.16 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.37 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,7 +16,7 @@ from skyledger.operators.joins import join_checked
 from skyledger.plans import star
 from skyledger.plans.incremental import IncrementalWarehouse
 from skyledger.plans.warehouse import IntegrityError
-from skyledger.schema import DIMENSION_COLUMNS, FACT, LOCATION_COLUMNS
+from skyledger.schema import DIMENSION_COLUMNS, FACT, LOCATION_COLUMNS, REJECTS
 from skyledger.sources.folders import replacing
 
 #: A row must hold one of these pairs for its place to be told.
@@ -29,17 +29,19 @@ NO_SHAPE = "unknown"
 _DELIVERED, _RECOVERED = 1, 2
 
 
-def known_places(loaded: DataFrame) -> DataFrame:
-    """The place to fill in for each incomplete one: ``_at``, the six place columns with
-    nulls, and ``_place``, the most reported place that agrees with the others.
+def known_places(loaded: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The place to fill in for each incomplete one in ``wanted``: ``_at``, the six place
+    columns with nulls, and ``_place``, the most reported place that agrees with the others.
 
-    Places are counted once and then grouped by every set of columns that may tell them, so
-    incomplete places meet theirs in an equijoin, however many share a name."""
+    Places are counted once and then listed under every set of columns that may tell them, so
+    incomplete places meet theirs in an equijoin, however many share a name.  What no
+    incomplete place asks for goes before the best ones are chosen."""
     places = loaded.groupBy(*LOCATION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
     places = places.withColumn("_rank", F.struct((-F.col("_rows")).alias("_rows"), *LOCATION_COLUMNS))
     sets = [c for n in range(2, len(LOCATION_COLUMNS)) for c in combinations(LOCATION_COLUMNS, n) if any(p <= set(c) for p in TELLING_PAIRS)]
-    best = places.groupingSets([[F.col(c) for c in s] for s in sets], *LOCATION_COLUMNS).agg(F.min("_rank").alias("_place"))
-    return best.select(F.struct(*LOCATION_COLUMNS).alias("_at"), "_place")
+    at = [F.struct(*[(F.col(c) if c in s else F.lit(None)).alias(c) for c in LOCATION_COLUMNS]) for s in sets]
+    told = places.select(F.explode(F.array(*at)).alias("_at"), "_rank")
+    return join_checked(told, wanted, "_at", "left_semi").groupBy("_at").agg(F.min("_rank").alias("_place"))
 
 
 def repair(rejects: DataFrame, places: DataFrame) -> DataFrame:
@@ -67,10 +69,11 @@ def recover_rejects(spark: SparkSession, staging: DataFrame, folder: str) -> Dat
     written to ``folder/repairs`` as well, beside the recovered ones.  Run again on the same
     feed, this adds nothing."""
     warehouse = IncrementalWarehouse(spark, f"{folder}/warehouse")
-    warehouse.load_batch(staging, _DELIVERED)
-    rejects = star.rejected_rows(staging)
+    # A first load has just stored the rejected rows, so the feed isn't searched for them again.
+    loaded = warehouse.load_batch(staging, _DELIVERED)
+    rejects = star.rejected_rows(warehouse.read(REJECTS) if loaded else staging)
     wanted = rejects.select(F.struct(*LOCATION_COLUMNS).alias("_at")).distinct()
-    places = known_places(star.loaded_rows(staging)).join(wanted, "_at", "left_semi").checkpoint()
+    places = known_places(star.loaded_rows(staging), wanted).checkpoint()
     repaired = repair(rejects, places)
     complete = F.forall(F.array(*[F.col(f"repaired.{c}").isNotNull() for c in DIMENSION_COLUMNS]), lambda present: present)
     with replacing(spark, f"{folder}/repairs") as out:

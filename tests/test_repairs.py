@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from skyledger.plans import incremental, repairs
 from skyledger.schema import DIMENSION_COLUMNS, LOCATION_COLUMNS, STAGING_COLUMNS
 from skyledger.sources.folders import current_tables
@@ -81,3 +83,22 @@ def test_the_star_grows_once_and_keeps_its_keys(spark, scratch):
 def test_a_feed_without_rejects_and_an_empty_one(spark, scratch):
     assert repairs.recover_rejects(spark, rows_df(spark, [{}, {}]), f"{scratch}/full").count() == 0
     assert repairs.recover_rejects(spark, rows_df(spark, []), f"{scratch}/empty").count() == 0
+
+
+def test_rejected_rows_are_found_in_the_feed_only_if_the_load_has_not_just_stored_them(spark, scratch, monkeypatch):
+    _feed(spark).write.parquet(f"{scratch}/feed")
+    staging, searched, find = spark.read.parquet(f"{scratch}/feed"), [], repairs.star.rejected_rows
+    monkeypatch.setattr(repairs.star, "rejected_rows", lambda df: searched.append(df.inputFiles()) or find(df))
+    first = repairs.recover_rejects(spark, staging, f"{scratch}/out").collect()
+    again = repairs.recover_rejects(spark, staging, f"{scratch}/out").collect()
+    assert sorted(map(str, first)) == sorted(map(str, again))
+    assert all("/warehouse/load_rejects/" in f for f in searched[0]) and all("/feed/" in f for f in searched[1])
+
+
+def test_places_are_compared_only_where_an_incomplete_one_asks_for_them(spark):
+    places = rows_df(spark, [{"locale": "Elm"}, {"locale": "Oak"}, {"locale": "Oak"}])
+    wanted = rows_df(spark, [{"locale": None}]).select(F.struct(*LOCATION_COLUMNS).alias("_at"))
+    found = repairs.known_places(places, wanted)
+    assert [(r["_at"]["locale"], r["_place"]["locale"]) for r in found.collect()] == [(None, "Oak")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Aggregate") and "Join LeftSemi" in plan
